@@ -237,34 +237,47 @@ def customer_history(stays: DataFrame) -> DataFrame:
 def co_residence_components(stays: DataFrame) -> DataFrame:
     """Connected networks of customers linked by sharing an overlap group, across addresses.
 
-    The graph is bipartite: customers and the groups they belong to. Labels
-    (the smallest customer id reached so far) alternate between the two
-    sides, group minimum then customer minimum, until no label changes; each
-    round is two aggregations and is checkpointed to keep the lineage short.
-    The number of rounds grows with the diameter of the network.
+    The graph is bipartite: customers and the groups they belong to. Each
+    round lowers every customer's label (the smallest customer id reached so
+    far) to the smallest label among its groups' members, then jumps each
+    label to its own label's label, which halves the remaining distance along
+    any chain; rounds stop when no label changes. Every round is three
+    aggregations or joins over the edge table and is checkpointed so the
+    lineage stays short.
     """
     assigned = assign_groups(stays)
-    edges = checkpoint(
+    membership = checkpoint(
         assigned.select(
             "customer_id", F.concat_ws("\u0000", "address_id", F.col("group_seq").cast("string")).alias("grp")
         ).distinct()
     )
+    # Groups with a single customer link nobody; only the others enter the rounds.
+    linking = membership.groupBy("grp").agg(F.count(F.lit(1)).alias("__members")).where(F.col("__members") > 1)
+    edges = checkpoint(membership.join(linking.select("grp"), "grp", "left_semi"))
     labels = checkpoint(edges.select("customer_id").distinct().withColumn("label", F.col("customer_id")))
     while True:
         group_label = edges.join(labels, "customer_id").groupBy("grp").agg(F.min("label").alias("glabel"))
-        proposed = edges.join(group_label, "grp").groupBy("customer_id").agg(F.min("glabel").alias("new_label"))
+        spread = edges.join(group_label, "grp").groupBy("customer_id").agg(F.min("glabel").alias("label"))
+        hop = spread.select(F.col("customer_id").alias("label"), F.col("label").alias("hop"))
+        jumped = spread.join(hop, "label", "left").select(
+            "customer_id", F.least("label", F.coalesce("hop", "label")).alias("label")
+        )
         updated = checkpoint(
-            labels.join(proposed, "customer_id", "left").select(
+            labels.alias("o").join(jumped.alias("n"), "customer_id").select(
                 "customer_id",
-                F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-                (F.col("new_label") < F.col("label")).alias("changed"),
+                F.least("o.label", "n.label").alias("label"),
+                (F.col("n.label") < F.col("o.label")).alias("changed"),
             )
         )
         changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.select("customer_id", "label")
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
+    everyone = membership.select("customer_id").distinct()
+    final = everyone.join(labels, "customer_id", "left").select(
+        "customer_id", F.coalesce("label", "customer_id").alias("label")
+    )
+    sizes = final.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return final.join(sizes, "label").select(
         "customer_id", F.col("label").alias("component_id"), "component_size"
     )

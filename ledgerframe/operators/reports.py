@@ -39,10 +39,6 @@ def uncovered_days(days: DataFrame, width: int = WIDTH) -> DataFrame:
     return days.join(covered, "transaction_day", "left_anti")
 
 
-def _report_days(days: DataFrame) -> DataFrame:
-    return bounded_broadcast(days.withColumnRenamed("transaction_day", "report_day"))
-
-
 def daily_totals(txn: DataFrame) -> DataFrame:
     """Total of all usable amounts per day, exact and rounded to two decimals."""
     return usable(txn).groupBy("transaction_day").agg(
@@ -78,8 +74,8 @@ def observed_window_join(txn: DataFrame, width: int = WIDTH) -> DataFrame:
     null. The earliest observed day always has such a row.
     """
     rows = usable(txn).select(*TXN_COLUMNS)
-    days = checkpoint(observed_days(rows))
-    report_days = _report_days(days)
+    days = bounded_broadcast(observed_days(rows))
+    report_days = days.withColumnRenamed("transaction_day", "report_day")
     pairs = rows.select(
         report_days_of(F.col("transaction_day"), width).alias("report_day"), *TXN_COLUMNS
     ).join(report_days, "report_day", "left_semi")
@@ -98,14 +94,14 @@ def category_filter(txn: DataFrame, width: int = WIDTH, categories: Sequence[str
     the copies small.
     """
     rows = usable(txn)
-    days = checkpoint(observed_days(rows))
+    days = bounded_broadcast(observed_days(rows))
     picked = rows.where(F.col("category").isin(list(categories)))
     return picked.select(
         report_days_of(F.col("transaction_day"), width).alias("transaction_day"),
         "account_id",
         "category",
         "transaction_amount",
-    ).join(_report_days(days).withColumnRenamed("report_day", "transaction_day"), "transaction_day", "left_semi")
+    ).join(days, "transaction_day", "left_semi")
 
 
 def observed_windows(
@@ -117,11 +113,11 @@ def observed_windows(
     daily table is checkpointed once and feeds both.
     """
     daily = checkpoint(daily_units(txn, categories, with_counts=True))
-    days = checkpoint(daily.select("transaction_day").distinct())
+    days = bounded_broadcast(daily.select("transaction_day").distinct())
     copies = daily.select(
         report_days_of(F.col("transaction_day"), width).alias("report_day"),
         *[c for c in daily.columns if c != "transaction_day"],
-    ).join(_report_days(days), "report_day", "left_semi")
+    ).join(days.withColumnRenamed("transaction_day", "report_day"), "report_day", "left_semi")
     windows = copies.groupBy("report_day", "account_id").agg(
         F.max("max_amount").alias("max_amount"),
         F.sum("n").alias("n"),

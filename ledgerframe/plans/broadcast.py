@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from ledgerframe.plans.storage import checkpoint
 
 # Largest number of rows a dimension may have to be shipped to every executor.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise ``df``, count it, and mark it for broadcast if it is small enough.
+    """``df`` as a broadcast table if it has at most ``max_rows`` rows, else materialised.
 
-    Above ``max_rows`` the table is returned unmarked, so joins against it
-    fall back to a shuffle join (with adaptive skew handling) instead of
-    overloading the driver and executors.
+    At most ``max_rows + 1`` rows are ever fetched to measure it. A small
+    table comes back as a local relation marked for broadcast (which is what
+    a broadcast ships anyway); a larger one is checkpointed and left
+    unmarked, so joins against it fall back to a shuffle join with adaptive
+    skew handling instead of overloading the driver and executors.
     """
-    small = checkpoint(df)
-    return F.broadcast(small) if small.count() <= max_rows else small
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    return checkpoint(df)
