@@ -109,14 +109,20 @@ def observed_windows(
 ) -> tuple[DataFrame, DataFrame]:
     """Exact per-(report day, account) window sums for the observed report days.
 
-    Returns the window table and the materialised observed days. The compact
-    daily table is checkpointed once and feeds both.
+    Returns the window table and the observed days. The compact daily table
+    is checkpointed once and feeds both.
     """
-    daily = checkpoint(daily_units(txn, categories, with_counts=True))
+    return windows_from_daily(checkpoint(daily_units(txn, categories, with_counts=True)), width, categories)
+
+
+def windows_from_daily(
+    daily: DataFrame, width: int = WIDTH, categories: Sequence[str] = TOTAL_CATEGORIES
+) -> tuple[DataFrame, DataFrame]:
+    """Window sums and observed days from a compact (account, day) table of :func:`daily_units`."""
     days = bounded_broadcast(daily.select("transaction_day").distinct())
+    keep = ["account_id", "max_amount", "n", "units", *[f"u_{c}" for c in categories], *[f"n_{c}" for c in categories]]
     copies = daily.select(
-        report_days_of(F.col("transaction_day"), width).alias("report_day"),
-        *[c for c in daily.columns if c != "transaction_day"],
+        report_days_of(F.col("transaction_day"), width).alias("report_day"), *keep
     ).join(days.withColumnRenamed("transaction_day", "report_day"), "report_day", "left_semi")
     windows = copies.groupBy("report_day", "account_id").agg(
         F.max("max_amount").alias("max_amount"),
@@ -128,6 +134,26 @@ def observed_windows(
     return windows, days
 
 
+def daily_totals_from_daily(daily: DataFrame) -> DataFrame:
+    """Daily totals from a compact (account, day) table."""
+    return daily.groupBy("transaction_day").agg(units_to_double(F.sum("units")).alias("transaction_sum"))
+
+
+def category_avg_from_daily(daily: DataFrame, categories: Sequence[str] = STANDARD_CATEGORIES) -> DataFrame:
+    """The per-account category averages from a compact (account, day) table with counts."""
+    sums = daily.groupBy("account_id").agg(
+        *[F.sum(f"u_{c}").alias(f"__s_{c}") for c in categories],
+        *[F.sum(f"n_{c}").alias(f"__n_{c}") for c in categories],
+    )
+    return sums.select(
+        "account_id",
+        *[
+            units_to_double(half_up_mean_units(f"__s_{c}", f"__n_{c}")).alias(f"{c.lower()}_avg")
+            for c in categories
+        ],
+    )
+
+
 def _placeholders(days: DataFrame, width: int, values: dict[str, Column]) -> DataFrame:
     return uncovered_days(days, width).select(
         F.col("transaction_day").cast("int").alias("transaction_day"),
@@ -181,7 +207,13 @@ def observed_day_report(txn: DataFrame, width: int = WIDTH, keep_empty_days: boo
     aggregation. With ``keep_empty_days`` every report day with an empty window
     keeps one row with a null account and zero measures.
     """
-    windows, days = observed_windows(txn, width)
+    return report_from_windows(*observed_windows(txn, width), width=width, keep_empty_days=keep_empty_days)
+
+
+def report_from_windows(
+    windows: DataFrame, days: DataFrame, width: int = WIDTH, keep_empty_days: bool = True
+) -> DataFrame:
+    """The observed-day report from the window sums and observed days of :func:`windows_from_daily`."""
     rows = windows.select(
         F.col("report_day").cast("int").alias("transaction_day"),
         "account_id",

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators import quality, reports, trailing
-from ledgerframe.plans.storage import fresh_dir, write_table
+from ledgerframe.functions.predicates import STANDARD_CATEGORIES
+from ledgerframe.plans.storage import checkpoint, fresh_dir, write_table
 from ledgerframe.sources.tables import read_accounts, read_txn_log
 
 # Usable log rows with their amounts in exact cents, shared by the statements below.
@@ -228,11 +229,18 @@ def observed_day_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed-day report with its two side reports, written in account then day order.
 
     Side reports: rounded daily totals and per-account category averages.
+    The log is read once: its compact (account, day) table, with sums and
+    counts for every standard category, feeds the report and both side reports.
     """
     txn = _txn(spark, data_dir)
-    write_table(reports.daily_totals(txn).orderBy("transaction_day"), fresh_dir(spark, "daily_totals"))
-    write_table(reports.category_avg_pivot(txn).orderBy("account_id"), fresh_dir(spark, "category_averages"))
-    report = reports.observed_day_report(txn).orderBy(F.asc_nulls_first("account_id"), "transaction_day")
+    daily = checkpoint(trailing.daily_units(txn, STANDARD_CATEGORIES, with_counts=True))
+    write_table(reports.daily_totals_from_daily(daily).orderBy("transaction_day"), fresh_dir(spark, "daily_totals"))
+    write_table(
+        reports.category_avg_from_daily(daily).orderBy("account_id"), fresh_dir(spark, "category_averages")
+    )
+    report = reports.report_from_windows(*reports.windows_from_daily(daily)).orderBy(
+        F.asc_nulls_first("account_id"), "transaction_day"
+    )
     return write_table(report, fresh_dir(spark, "observed_day_report"))
 
 
