@@ -102,16 +102,24 @@ def customer_account_pairs(customers: DataFrame, accounts: DataFrame) -> DataFra
 
     Each side is kept whole as a nullable struct; the key comes from
     whichever side is present. Account rows without an owner are left out.
+    Written as the matched pairs plus the unmatched rows of each side (anti
+    joins against the other side's distinct ids): adaptive execution can split
+    a very busy customer across tasks in those joins, which it cannot do in a
+    full outer join.
     """
-    c = customers.select(
-        F.col("customer_id").alias("__ck"), F.struct("customer_id", "forename", "surname").alias("customer")
-    )
+    c = customers.select("customer_id", F.struct("customer_id", "forename", "surname").alias("customer"))
     a = accounts.where(F.col("customer_id").isNotNull()).select(
-        F.col("customer_id").alias("__ak"), F.struct("customer_id", "account_id", "balance").alias("account")
+        "customer_id", F.struct("customer_id", "account_id", "balance").alias("account")
+    )
+    matched = c.join(a, "customer_id")
+    lonely_customers = c.join(a.select("customer_id").distinct(), "customer_id", "left_anti").withColumn(
+        "account", F.lit(None).cast(a.schema["account"].dataType)
     )
-    return c.join(a, F.col("__ck") == F.col("__ak"), "full").select(
-        F.coalesce("__ck", "__ak").alias("customer_id"), "customer", "account"
+    lonely_accounts = a.join(c.select("customer_id").distinct(), "customer_id", "left_anti").withColumn(
+        "customer", F.lit(None).cast(c.schema["customer"].dataType)
     )
+    cols = ["customer_id", "customer", "account"]
+    return matched.select(*cols).unionByName(lonely_customers.select(*cols)).unionByName(lonely_accounts.select(*cols))
 
 
 def nested_member_totals(docs: DataFrame, array_col: str, docs_col: str, members_col: str) -> DataFrame:

@@ -109,6 +109,25 @@ SELECT customer_id,
 FROM occupancy GROUP BY 1
 """
 
+# Networks by reachability: each group links its members to its smallest
+# member both ways, and every customer reaches everyone in its network.
+CO_RESIDENCE_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_ASSIGNED_SQL.strip()},
+grp AS (SELECT DISTINCT customer_id, address_id, group_seq FROM assigned),
+heads AS (SELECT address_id, group_seq, min(customer_id) AS head FROM grp GROUP BY 1, 2),
+links AS (
+  SELECT g.customer_id AS a, h.head AS b FROM grp g JOIN heads h USING (address_id, group_seq)
+  UNION SELECT h.head, g.customer_id FROM grp g JOIN heads h USING (address_id, group_seq)
+),
+reach(customer_id, other) AS (
+  SELECT DISTINCT customer_id, customer_id FROM grp
+  UNION
+  SELECT r.customer_id, l.b FROM reach r JOIN links l ON l.a = r.other
+),
+comp AS (SELECT customer_id, min(other) AS component_id FROM reach GROUP BY 1)
+SELECT customer_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp
+"""
+
 OCCUPANCY_CONFORM_SQL = """
 SELECT customer_id, address_id, from_date, to_date FROM occupancy
 WHERE customer_id IS NOT NULL AND address_id IS NOT NULL AND from_date IS NOT NULL AND to_date IS NOT NULL
