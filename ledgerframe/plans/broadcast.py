@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerframe.plans.storage import checkpoint
 
 # Largest number of rows a dimension may have to be shipped to every executor.
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:

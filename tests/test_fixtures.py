@@ -18,7 +18,7 @@ def txn_df(spark, rows):
     return spark.createDataFrame([(*r, LOADED) for r in rows], schemas.TXN_LOG)
 
 
-def reference_transactions(spark):
+def two_account_transactions(spark):
     rows = [(f"T{i:05d}", "ACCOUNT1", i, "AA", 200.0) for i in range(1, 6)]
     rows.append(("T00006", "ACCOUNT1", 5, "CC", 200.0))
     rows += [(f"T{i:05d}", "ACCOUNT2", i - 6, "AA", 100.0) for i in range(7, 12)]
@@ -30,8 +30,8 @@ def as_dict(df, key=("transaction_day", "account_id")):
     return {tuple(r[k] for k in key): r.asDict() for r in df.collect()}
 
 
-def test_reference_trailing_stats(spark):
-    stats = as_dict(trailing.trailing_stats(reference_transactions(spark)))
+def test_two_account_trailing_stats(spark):
+    stats = as_dict(trailing.trailing_stats(two_account_transactions(spark)))
     assert len(stats) == 18
     aa = {2: 200, 3: 400, 4: 600, 5: 800, 6: 1000, 7: 800, 8: 600, 9: 400, 10: 200}
     cc = {2: 0, 3: 0, 4: 0, 5: 0, 6: 200, 7: 200, 8: 200, 9: 200, 10: 200}
@@ -42,8 +42,8 @@ def test_reference_trailing_stats(spark):
         assert two["aa_total"] * 2 == one["aa_total"] and two["max_transaction"] == 100
 
 
-def test_reference_dense_grid_and_floor(spark):
-    txn = reference_transactions(spark)
+def test_two_account_dense_grid_and_floor(spark):
+    txn = two_account_transactions(spark)
     floor = trailing.trailing_stats(txn, floor_max=True)
     assert floor.count() == 18
     grid = trailing.dense_grid(floor)
@@ -51,8 +51,8 @@ def test_reference_dense_grid_and_floor(spark):
     assert grid.where((F.col("transaction_day") == 1) & (F.col("max_transaction") == 0)).count() == 2
 
 
-def test_reference_observed_report(spark):
-    report = reports.observed_day_report(reference_transactions(spark))
+def test_two_account_observed_report(spark):
+    report = reports.observed_day_report(two_account_transactions(spark))
     rows = as_dict(report)
     assert len(rows) == 9
     assert rows[(1, None)] == {
@@ -63,8 +63,8 @@ def test_reference_observed_report(spark):
     assert rows[(2, "ACCOUNT2")]["avg_transaction"] == 100.0
 
 
-def test_reference_side_reports(spark):
-    txn = reference_transactions(spark)
+def test_two_account_side_reports(spark):
+    txn = two_account_transactions(spark)
     totals = {r["transaction_day"]: r["transaction_sum"] for r in reports.daily_totals(txn).collect()}
     assert totals == {1: 300.0, 2: 300.0, 3: 300.0, 4: 300.0, 5: 600.0}
     pivot = {r["account_id"]: r.asDict() for r in reports.category_avg_pivot(txn).collect()}
@@ -121,7 +121,8 @@ def test_categories_compare_exactly(spark):
     assert row["aa_total"] == 0.0 and row["max_transaction"] == 4.0 and row["avg_transaction"] == 7.0 / 3
 
 
-def reference_customers(spark):
+def three_customers(spark):
+    # Made-up customers and accounts for the test.
     customers = spark.createDataFrame(
         [("C00001", "Bill", "Wright"), ("C00002", "Bob", "Jones"), ("C00003", "John", "Ball")], schemas.CUSTOMER
     )
@@ -133,8 +134,8 @@ def reference_customers(spark):
     return customers, accounts
 
 
-def test_reference_customer_documents(spark):
-    customers, accounts = reference_customers(spark)
+def test_three_customer_documents(spark):
+    customers, accounts = three_customers(spark)
     docs = {r["customer_id"]: r for r in documents.customer_documents(customers, accounts).collect()}
     assert len(docs) == 3
     first = docs["C00001"]
@@ -183,7 +184,8 @@ def groups_of(spark, rows):
     return sorted((r["address_id"], r["customer_ids"], r["from_date"], r["to_date"]) for r in out)
 
 
-def test_reference_stays(spark):
+def test_two_address_stays(spark):
+    # Made-up residents and addresses for the test.
     rows = [("BILL", "PERTH", 819, 820), ("MARTIN", "STIRLING", 651, 820), ("BOB", "STIRLING", 819, 820),
             ("JACK", "STIRLING", 821, 823)]
     numbered = occupancy.number_groups(stays_df(spark, rows)).orderBy(F.desc("group_id")).collect()
@@ -195,6 +197,7 @@ def test_reference_stays(spark):
 
 
 def test_documented_example(spark):
+    # Made-up residents and addresses for the test.
     rows = [("IND0003", "ADR001", 727, 803), ("IND0004", "ADR003", 651, 820), ("IND0007", "ADR003", 1710, 1825),
             ("IND0008", "ADR005", 29, 191), ("IND0001", "ADR003", 1777, 1825), ("IND0002", "ADR003", 1144, 1158)]
     groups = groups_of(spark, rows)
