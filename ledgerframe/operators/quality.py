@@ -133,6 +133,19 @@ def latest_versions(txn: DataFrame) -> DataFrame:
     return picked.select("transaction_id", *[F.col(f"__v.{c}").alias(c) for c in rest], F.col("__v.loaded_at"))
 
 
+def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Upsert ``updates`` into a table of current rows keyed by transaction id.
+
+    For every id the row with the greatest ``loaded_at`` wins, whether it is
+    the stored one or a new one, so applying the same rows again, or
+    applying them in several parts in load order, gives the same table.
+    """
+    rows = updates.select(*LOG_COLUMNS)
+    if current is not None:
+        rows = current.select(*LOG_COLUMNS).unionByName(rows)
+    return latest_versions(rows)
+
+
 def first_versions(txn: DataFrame) -> DataFrame:
     """One row per transaction id: the row with the smallest ``loaded_at``."""
     rest = [c for c in LOG_COLUMNS if c not in ("transaction_id", "loaded_at")]

@@ -305,3 +305,20 @@ def test_csv_reader_rejects_malformed_rows(spark, tmp_path):
         fh.write("T1,A1,notaday,AA,1.00\n")
     with pytest.raises(Exception):
         feed.read_csv_transactions(spark, path).collect()
+
+
+def test_upsert_is_idempotent_and_order_free(spark, tmp_path, sf001):
+    from ledgerframe.plans.audits import upsert_current_transactions
+    from ledgerframe.sources.tables import read_txn_log
+
+    txn = read_txn_log(spark, sf001)
+    cut = F.lit("2026-05-20 00:00:00").cast("timestamp_ntz")
+    parts = os.path.join(tmp_path, "parts")
+    upsert_current_transactions(spark, parts, txn.where(F.col("loaded_at") < cut))
+    in_parts = upsert_current_transactions(spark, parts, txn.where(F.col("loaded_at") >= cut))
+    whole = os.path.join(tmp_path, "whole")
+    once = upsert_current_transactions(spark, whole, txn)
+    twice = upsert_current_transactions(spark, whole, txn)
+    expected = quality.latest_versions(txn)
+    for got in (in_parts, once, twice):
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
