@@ -66,3 +66,26 @@ def test_interval_pairs_join_on_bucket(spark, sf001):
     text = plan(occupancy.occupancy_co_resident_pairs_query(spark, sf001))
     assert "SortMergeJoin" in text or "BroadcastHashJoin" in text
     assert "__bucket" in text
+
+
+SCALE_QUERIES = [
+    transactions.trailing_stats_query,
+    transactions.window_max_avg_query,
+    transactions.window_documents_query,
+    customers.customer_documents_int_avg_query,
+    occupancy.occupancy_groups_query,
+    occupancy.occupancy_address_summary_query,
+    audits.txn_top_accounts_per_day_query,
+]
+
+
+@pytest.mark.parametrize("fn", SCALE_QUERIES, ids=lambda f: f.__name__)
+def test_no_single_partition_exchange_over_rows(spark, sf001, fn):
+    text = formatted(fn(spark, sf001))
+    assert "SinglePartition" not in text
+
+
+def test_global_profile_gathers_only_partial_rows(spark, sf001):
+    text = plan(audits.txn_quality_profile_query(spark, sf001))
+    gather = text.index("Exchange SinglePartition")
+    assert "partial_sum" in text[gather:] and "partial_count" in text[gather:]

@@ -135,3 +135,53 @@ def test_pandas_aggregator_matches_column_aggregator(spark):
     joined = by_pandas.alias("p").join(by_columns.alias("c"), ["transaction_day", "account_id"])
     assert joined.count() == by_columns.count() == by_pandas.count()
     assert joined.where(F.abs(F.col("p.avg_transaction") - F.col("c.avg_transaction")) > 1e-9).count() == 0
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, sf001):
+    from ledgerframe.operators import documents, reports
+    from ledgerframe.sources.tables import read_accounts, read_customers, read_stays, read_txn_log
+
+    txn = read_txn_log(spark, sf001)
+    stays = read_stays(spark, sf001)
+    customers, accounts = read_customers(spark, sf001), read_accounts(spark, sf001)
+    runs = [
+        lambda t, s, c, a: trailing.trailing_stats(t),
+        lambda t, s, c, a: reports.observed_day_report(t),
+        lambda t, s, c, a: occupancy.assign_groups(s),
+        lambda t, s, c, a: documents.customer_documents(c, a).select(
+            "customer_id", "number_accounts", "total_balance", "average_balance"
+        ),
+    ]
+    for run in runs:
+        one = run(txn.coalesce(1), stays.coalesce(1), customers.coalesce(1), accounts.coalesce(1))
+        many = run(txn.repartition(7), stays.repartition(5), customers.repartition(3), accounts.repartition(6))
+        assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+@SETTINGS
+@given(st.lists(stay, max_size=25))
+def test_group_members_account_for_every_counted_stay(spark, stays):
+    df = spark.createDataFrame(stays, schemas.STAY)
+    groups = occupancy.occupancy_groups(df)
+    members = groups.agg(F.coalesce(F.sum(F.size("customer_ids")), F.lit(0))).first()[0]
+    assert members == len(stays)
+
+
+def test_report_is_the_filled_outer_join_of_its_parts(spark, sf001):
+    from ledgerframe.operators import reports
+    from ledgerframe.sources.tables import read_txn_log
+
+    txn = read_txn_log(spark, sf001)
+    left = reports.window_max_avg(txn)
+    right = reports.window_category_pivot(txn)
+    joined = left.join(right, ["transaction_day", "account_id"], "full").select(
+        "transaction_day",
+        "account_id",
+        F.coalesce("max_transaction_amount", F.lit(0.0)).alias("max_transaction"),
+        F.coalesce("avg_transaction_amount", F.lit(0.0)).alias("avg_transaction"),
+        F.coalesce("aa", F.lit(0.0)).alias("aa_total"),
+        F.coalesce("cc", F.lit(0.0)).alias("cc_total"),
+        F.coalesce("ff", F.lit(0.0)).alias("ff_total"),
+    )
+    report = reports.observed_day_report(txn)
+    assert report.exceptAll(joined).count() == 0 and joined.exceptAll(report).count() == 0
