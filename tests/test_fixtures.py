@@ -322,3 +322,14 @@ def test_upsert_is_idempotent_and_order_free(spark, tmp_path, sf001):
     expected = quality.latest_versions(txn)
     for got in (in_parts, once, twice):
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_read_rejects_missing_or_retyped_columns(spark, tmp_path):
+    from ledgerframe.sources.tables import read_table
+
+    folder = os.path.join(tmp_path, "tables")
+    spark.createDataFrame([("C1", "A1", "12")], "customer_id string, account id string, balance string").write.parquet(
+        os.path.join(folder, "account_master.parquet")
+    )
+    with pytest.raises(ValueError, match="account_id, balance"):
+        read_table(spark, folder, "account_master")
