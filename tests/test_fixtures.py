@@ -328,7 +328,7 @@ def test_read_rejects_missing_or_retyped_columns(spark, tmp_path):
     from ledgerframe.sources.tables import read_table
 
     folder = os.path.join(tmp_path, "tables")
-    spark.createDataFrame([("C1", "A1", "12")], "customer_id string, account id string, balance string").write.parquet(
+    spark.createDataFrame([("C1", "A1", "12")], "customer_id string, `account id` string, balance string").write.parquet(
         os.path.join(folder, "account_master.parquet")
     )
     with pytest.raises(ValueError, match="account_id, balance"):
