@@ -16,26 +16,13 @@ def formatted(df) -> str:
     return df._jdf.queryExecution().explainString(mode)
 
 
-QUERIES = [
-    transactions.trailing_stats_query,
-    transactions.report_first_rows_query,
-    transactions.window_max_avg_query,
-    transactions.observed_window_join_query,
-    transactions.customer_trailing_totals_query,
-    transactions.window_documents_query,
-    transactions.dense_grid_query,
-    customers.customer_documents_int_avg_query,
-    customers.dormant_accounts_query,
-    occupancy.occupancy_groups_query,
-    occupancy.occupancy_co_resident_pairs_query,
-    occupancy.occupancy_customer_overlaps_query,
-    audits.txn_top_accounts_per_day_query,
-    audits.txn_unknown_accounts_query,
-    feeds.txn_feed_file_summary_query,
-]
+def _all_queries():
+    from ledgerframe.cli import jobs
+
+    return [fn for name, fn in sorted(jobs().items()) if not name.endswith("_job")]
 
 
-@pytest.mark.parametrize("fn", QUERIES, ids=lambda f: f.__name__)
+@pytest.mark.parametrize("fn", _all_queries(), ids=lambda f: f.__name__)
 def test_no_nested_loops_or_python(spark, sf001, fn):
     text = plan(fn(spark, sf001))
     for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
