@@ -6,10 +6,10 @@ empty for every account still gets one placeholder row. Rounded measures are
 computed from exact minor units (see ``ledgerframe.functions.money``) and
 rounded half away from zero.
 
-The set of observed days is tiny compared with the log; it is materialised,
-counted, and broadcast only when the count is within bounds, so the window
-rows are matched to their report days without a shuffle on the day (which
-would put each day's whole window in one task).
+The set of observed days is tiny compared with the log; it is fetched up to
+a row bound and broadcast when it is within it, so the window rows are
+matched to their report days without a shuffle on the day (which would put
+each day's whole window in one task).
 """
 
 from __future__ import annotations
