@@ -255,21 +255,26 @@ def window_documents(
 
     The list is the input a caller's aggregator sees; it is ordered by day,
     id, category (nulls first) and amount so the document is deterministic.
-    Rows are first gathered into one list per (account, day); only those
-    lists are copied to their report days and concatenated, so the copies
-    move one row per account and day instead of one per transaction.
+    Rows are first gathered into one sorted list per (account, day); only
+    those lists are copied to their report days and concatenated in day
+    order, so the copies move one row per account and day instead of one per
+    transaction, and each day's list is sorted once, not once per window.
     """
     rows = usable(txn).where(F.col("transaction_day").between(first_day - width, last_day - 1))
     item = F.struct(
         "transaction_day", "transaction_id", F.col("category").isNotNull().alias("__has_cat"),
         "category", "transaction_amount",
     )
-    per_day = rows.groupBy("account_id", "transaction_day").agg(F.collect_list(item).alias("__items"))
+    per_day = rows.groupBy("account_id", "transaction_day").agg(
+        F.sort_array(F.collect_list(item)).alias("__items")
+    )
     copies = per_day.select(
-        report_days_of(F.col("transaction_day"), width).alias("report_day"), "account_id", "__items"
+        report_days_of(F.col("transaction_day"), width).alias("report_day"),
+        "account_id",
+        F.struct("transaction_day", "__items").alias("__day"),
     ).where(F.col("report_day").between(first_day, last_day))
     docs = copies.groupBy(F.col("report_day").alias("transaction_day"), "account_id").agg(
-        F.sort_array(F.flatten(F.collect_list("__items"))).alias("__items")
+        F.flatten(F.transform(F.sort_array(F.collect_list("__day")), lambda d: d["__items"])).alias("__items")
     )
     return docs.select(
         F.col("transaction_day").cast("int").alias("transaction_day"),
