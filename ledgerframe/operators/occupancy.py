@@ -116,6 +116,31 @@ def number_groups(stays: DataFrame) -> DataFrame:
     )
 
 
+def vacancy_gaps(stays: DataFrame) -> DataFrame:
+    """Per address, each run of days between consecutive overlap groups when no stay is recorded.
+
+    Groups of stays that end before they start hold no days and are ignored.
+    Valid groups at one address never overlap and follow each other in group
+    order, so a gap is the days after one group's end and before the next
+    group's start; adjacent groups leave no gap. Only group spans are built
+    (no member lists), and the window runs over one row per group.
+    """
+    spans = assign_groups(stays).groupBy("address_id", "group_seq").agg(
+        F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date")
+    ).where(F.col("to_date") >= F.col("from_date"))
+    following = F.lead("from_date").over(Window.partitionBy("address_id").orderBy("group_seq"))
+    return (
+        spans.withColumn("__next", following)
+        .where(F.col("__next") > F.col("to_date") + 1)
+        .select(
+            "address_id",
+            (F.col("to_date") + 1).alias("gap_from"),
+            (F.col("__next") - 1).alias("gap_to"),
+            (F.col("__next") - F.col("to_date") - 1).alias("gap_days"),
+        )
+    )
+
+
 def group_sizes(assigned: DataFrame) -> DataFrame:
     """Per (address, group): member stays, distinct residents, first start and largest end."""
     per_customer = assigned.groupBy("address_id", "group_seq", "customer_id").agg(

@@ -81,6 +81,17 @@ SELECT row_number() OVER (ORDER BY members DESC, address_id, from_date, to_date)
 FROM groups ORDER BY rank LIMIT 100
 """
 
+OCCUPANCY_VACANCY_GAPS_SQL = f"""
+{_GROUPS_SQL},
+valid AS (SELECT * FROM groups WHERE to_date >= from_date),
+nxt AS (
+  SELECT address_id, to_date, lead(from_date) OVER (PARTITION BY address_id ORDER BY group_seq) AS next_from
+  FROM valid
+)
+SELECT address_id, to_date + 1 AS gap_from, next_from - 1 AS gap_to, next_from - to_date - 1 AS gap_days
+FROM nxt WHERE next_from > to_date + 1
+"""
+
 OCCUPANCY_CO_RESIDENT_PAIRS_SQL = """
 WITH s AS (SELECT DISTINCT * FROM occupancy WHERE to_date IS NOT NULL AND to_date >= from_date)
 SELECT a.address_id, a.customer_id AS customer_id_1, b.customer_id AS customer_id_2,
@@ -165,6 +176,10 @@ def occupancy_largest_groups_query(spark: SparkSession, data_dir: str) -> DataFr
     return occupancy.largest_groups(_stays(spark, data_dir))
 
 
+def occupancy_vacancy_gaps_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.vacancy_gaps(_stays(spark, data_dir))
+
+
 def occupancy_co_resident_pairs_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.co_resident_pairs(_stays(spark, data_dir))
 

@@ -333,3 +333,10 @@ def test_read_rejects_missing_or_retyped_columns(spark, tmp_path):
     )
     with pytest.raises(ValueError, match="account_id, balance"):
         read_table(spark, folder, "account_master")
+
+
+def test_vacancy_gaps(spark):
+    rows = [("a", "X", 1, 5), ("b", "X", 6, 9), ("c", "X", 12, 14), ("d", "X", 20, 15), ("e", "X", 30, 31),
+            ("f", "Y", 3, 3)]
+    got = sorted(tuple(r) for r in occupancy.vacancy_gaps(stays_df(spark, rows)).collect())
+    assert got == [("X", 10, 11, 2), ("X", 15, 29, 15)]
