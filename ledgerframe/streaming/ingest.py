@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerframe import schemas
+from ledgerframe.plans.storage import checkpoint
 from ledgerframe.sources import feed
 from ledgerframe.streaming.sinks import append_batch, read_appended
 
@@ -39,9 +40,9 @@ def start_feed_ingest(
     """Append the rows of each well-formed file once; list each malformed file once."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        summary = feed.file_summary(batch)
+        summary = checkpoint(feed.file_summary(batch))
         append_batch(summary.where(~F.col("loads")).select(*REJECTED.names), rejected_dir, batch_id)
-        rows = feed.parse_lines(feed.loadable_lines(batch))
+        rows = feed.parse_lines(feed.loadable_lines(batch, summary))
         append_batch(rows.select(*INGESTED.names), sink_dir, batch_id)
 
     writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
