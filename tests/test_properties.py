@@ -185,3 +185,35 @@ def test_report_is_the_filled_outer_join_of_its_parts(spark, sf001):
     )
     report = reports.observed_day_report(txn)
     assert report.exceptAll(joined).count() == 0 and joined.exceptAll(report).count() == 0
+
+
+def python_reason(line):
+    """The received-line rules stated directly: first failing check, or None."""
+    import re
+
+    text = line[:-1] if line.endswith("\r") else line
+    if text == "":
+        return "blank"
+    fields = text.split(",")
+    if len(fields) != 5:
+        return "field_count"
+    if not re.fullmatch(r"[+-]?[0-9]+", fields[2]) or not -(2**31) <= int(fields[2]) < 2**31:
+        return "bad_day"
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", fields[4]):
+        return "bad_amount"
+    return None
+
+
+# Made-up line fragments for the test, some of them deliberately malformed.
+piece = st.sampled_from(["T1", "ACC1", "AA", "", " ", "7", "-3", "+12", "1.50", "2.", ".5", "x", "n/a", "1,5", "\r"])
+
+
+@SETTINGS
+@given(st.lists(st.lists(piece, min_size=0, max_size=7).map(",".join), min_size=1, max_size=30))
+def test_line_checks_match_direct_rules(spark, lines):
+    from ledgerframe.sources import feed
+
+    rows = [("f.csv", 1, "header")] + [("f.csv", i + 2, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, schemas.FEED_LINE)
+    got = {r["line_no"]: r["reason"] for r in feed.checked_lines(df).collect()}
+    assert got == {i + 2: python_reason(line) for i, line in enumerate(lines)}
