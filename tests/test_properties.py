@@ -217,3 +217,49 @@ def test_line_checks_match_direct_rules(spark, lines):
     df = spark.createDataFrame(rows, schemas.FEED_LINE)
     got = {r["line_no"]: r["reason"] for r in feed.checked_lines(df).collect()}
     assert got == {i + 2: python_reason(line) for i, line in enumerate(lines)}
+
+
+long_stay = st.tuples(
+    st.sampled_from(["c1", "c2", "c3", "c4", "c5"]), st.sampled_from(["X", "Y"]), st.integers(0, 60), st.integers(-2, 40)
+).map(lambda t: (t[0], t[1], t[2], t[2] + t[3]))
+
+
+def brute_pairs(stays):
+    proper = {s for s in stays if s[3] >= s[2]}
+    out = {}
+    for a in proper:
+        for b in proper:
+            if a[1] == b[1] and a[0] < b[0] and a[2] <= b[3] and b[2] <= a[3]:
+                key = (a[1], a[0], b[0])
+                first, last = max(a[2], b[2]), min(a[3], b[3])
+                lo, hi = out.get(key, (first, last))
+                out[key] = (min(lo, first), max(hi, last))
+    return out
+
+
+@SETTINGS
+@given(st.lists(long_stay, max_size=25), st.sampled_from([1, 3, 8, 64]))
+def test_co_resident_pairs_match_brute_force(spark, stays, width):
+    df = spark.createDataFrame(stays, schemas.STAY)
+    got = {
+        (r["address_id"], r["customer_id_1"], r["customer_id_2"]): (r["first_shared_day"], r["last_shared_day"])
+        for r in occupancy.co_resident_pairs(df, bucket_days=width).collect()
+    }
+    assert got == brute_pairs(stays)
+    rows = occupancy.co_resident_pairs(df, bucket_days=width).count()
+    assert rows == len(got)
+
+
+@SETTINGS
+@given(st.lists(long_stay, max_size=25), st.sampled_from([1, 5, 64]))
+def test_customer_overlaps_match_brute_force(spark, stays, width):
+    df = spark.createDataFrame(stays, schemas.STAY)
+    got = sorted(tuple(r) for r in occupancy.customer_overlaps(df, bucket_days=width).collect())
+    proper = sorted({s for s in stays if s[3] >= s[2]})
+    expected = sorted(
+        (a[0], a[1], a[2], a[3], b[1], b[2], b[3], min(a[3], b[3]) - max(a[2], b[2]) + 1)
+        for a in proper
+        for b in proper
+        if a[0] == b[0] and a[1] < b[1] and a[2] <= b[3] and b[2] <= a[3]
+    )
+    assert got == expected
