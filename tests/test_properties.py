@@ -263,3 +263,25 @@ def test_customer_overlaps_match_brute_force(spark, stays, width):
         if a[0] == b[0] and a[1] < b[1] and a[2] <= b[3] and b[2] <= a[3]
     )
     assert got == expected
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(0, 60), st.integers(-5, 5)), max_size=80),
+    st.integers(1, 6),
+    st.sampled_from([1, 2, 16]),
+)
+def test_top_k_per_group_matches_full_sort(spark, rows, k, buckets):
+    from ledgerframe.plans.topk import top_k_per_group
+
+    distinct = {(g, f"a{i:03d}"): v for g, i, v in rows}
+    df = spark.createDataFrame([(g, a, v) for (g, a), v in distinct.items()], "g int, a string, v int")
+    got = sorted(
+        (r["g"], r["rank"], r["a"])
+        for r in top_k_per_group(df, ["g"], [F.desc("v"), F.asc("a")], k, "a", buckets).collect()
+    )
+    expected = []
+    for g in sorted({g for g, _ in distinct}):
+        members = sorted(((-v, a) for (gg, a), v in distinct.items() if gg == g))[:k]
+        expected += [(g, i + 1, a) for i, (_, a) in enumerate(members)]
+    assert got == sorted(expected)
