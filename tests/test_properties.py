@@ -285,3 +285,18 @@ def test_top_k_per_group_matches_full_sort(spark, rows, k, buckets):
         members = sorted(((-v, a) for (gg, a), v in distinct.items() if gg == g))[:k]
         expected += [(g, i + 1, a) for i, (_, a) in enumerate(members)]
     assert got == sorted(expected)
+
+
+@SETTINGS
+@given(st.dictionaries(st.text(alphabet="abcXYZ09é", min_size=1, max_size=4), st.integers(0, 9), max_size=40),
+       st.integers(1, 9))
+def test_running_offsets_match_cumulative_sum(spark, weights, parts):
+    from ledgerframe.plans.numbering import running_offsets
+
+    df = spark.createDataFrame(list(weights.items()), "k string, w long").repartition(parts)
+    got = {r["k"]: r["offset"] for r in running_offsets(df, "k", "w").collect()}
+    total, expected = 0, {}
+    for key in sorted(weights, key=lambda s: s.encode("utf-8")):
+        expected[key] = total
+        total += weights[key]
+    assert got == expected
