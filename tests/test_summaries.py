@@ -92,3 +92,14 @@ def test_features_match_direct_computation(spark, sf001):
     assert math.isclose(f["share_aa"], sum(r["category"] == "AA" for r in rows) / n)
     assert math.isclose(f["log_txn_count"], math.log1p(n))
     assert math.isclose(f["log_active_days"], math.log1p(len({r["transaction_day"] for r in rows})))
+
+
+def test_summary_columns(spark, sf001):
+    txn = read_txn_log(spark, sf001)
+    assert quality.approx_distinct_accounts_per_day(txn).dtypes == [
+        ("transaction_day", "int"), ("approx_accounts", "double"),
+    ]
+    assert quality.approx_amount_quantiles(txn).dtypes == [
+        ("category", "string"), ("txn_rows", "bigint"), ("p50", "double"), ("p90", "double"), ("p99", "double"),
+    ]
+    assert quality.stratified_sample(txn).schema == schemas.TXN_LOG
