@@ -76,3 +76,15 @@ def test_global_profile_gathers_only_partial_rows(spark, sf001):
     text = plan(audits.txn_quality_profile_query(spark, sf001))
     gather = text.index("Exchange SinglePartition")
     assert "partial_sum" in text[gather:] and "partial_count" in text[gather:]
+
+
+def test_bounded_broadcast_marks_only_small_tables(spark):
+    from ledgerframe.plans.broadcast import bounded_broadcast
+
+    big = spark.range(50).withColumnRenamed("id", "k")
+    probe = spark.range(200).withColumnRenamed("id", "k")
+    small_side = bounded_broadcast(big, max_rows=100)
+    large_side = bounded_broadcast(big, max_rows=10)
+    assert small_side.count() == 50 and large_side.count() == 50
+    assert "BroadcastHashJoin" in plan(probe.join(small_side, "k"))
+    assert "broadcast" not in large_side._jdf.queryExecution().analyzed().toString().lower()
