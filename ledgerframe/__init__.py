@@ -9,7 +9,14 @@ account masters, and address occupancy:
 * nested customer documents and account audits
   (``ledgerframe.operators.documents``);
 * overlap groups of people who lived at one address at the same time
-  (``ledgerframe.operators.occupancy``).
+  (``ledgerframe.operators.occupancy``);
+* ingest of received files, conform and quarantine, and data-quality audits
+  (``ledgerframe.sources`` and ``ledgerframe.operators.quality``);
+* Structured Streaming and incremental forms of the log jobs
+  (``ledgerframe.streaming``).
+
+Ready-made jobs of (spark, data_dir) live in ``ledgerframe.plans`` and can be
+run from the command line with ``python -m ledgerframe.cli``.
 
 Every operator takes and returns DataFrames and is expressed with built-in
 Spark SQL functions, so Catalyst prunes columns, pushes filters into the scan
