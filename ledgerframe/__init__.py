@@ -1,6 +1,6 @@
 """ledgerframe: retail-banking analytics as composable Spark DataFrame jobs.
 
-The library covers three families of work over transaction logs, customer and
+The library covers these families of work over transaction logs, customer and
 account masters, and address occupancy:
 
 * trailing-window statistics per account and report day, with the side
