@@ -205,6 +205,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return joined.withColumn("kept", F.when(F.col("repeated").isNull(), text).otherwise(rest)).drop(*TEXT)
 
 
+def kept_text(found: DataFrame) -> DataFrame:
+    """The rows of ``without_repeats`` with what is left as their ``text``.
+
+    A character that a removed span cuts in two goes as well. Texts that lose nothing, null ones too, are unchanged.
+    """
+    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    return found.withColumn("text", F.when(F.size("repeated") > 0, rest).otherwise(F.col("text"))).drop("kept", "repeated")
+
+
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many bytes and spans repeat elsewhere, and a digest of what is left without them."""
     found = without_repeats(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
