@@ -17,7 +17,6 @@ members are already linked need no further comparison.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -168,49 +167,57 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return of_both.where(100 * F.col("both") >= SIMILAR * (F.col("sizes") - F.col("both"))).select("a", "b")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """node and root, the smallest node that it is connected with, for each node of ``links`` (a, b).
-
-    Each round takes the least root among the neighbours and then that root's
-    own root, so that the number of rounds grows with the logarithm of the distances.
-    """
-    both = checkpoint(links.union(links.select("b", "a")).distinct())
-    roots = checkpoint(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")))
+def follow(parents: DataFrame) -> DataFrame:
+    """node and root from node and root, a smaller node, by stepping up until no root has a root of its own."""
     while True:
-        near = both.join(roots.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
-        lower = roots.join(near, "node").select("node", "root", F.least("root", "near").alias("low"))
-        above = roots.select(F.col("node").alias("low"), F.col("root").alias("top"))
-        moved = checkpoint(lower.join(above, "low").select("node", F.least("low", "top").alias("root"), (F.least("low", "top") < F.col("root")).alias("moved")))
-        roots = moved.select("node", "root")
+        above = parents.select(F.col("node").alias("root"), F.col("root").alias("top"))
+        moved = checkpoint(parents.join(above, "root", "left").select("node", F.coalesce("top", "root").alias("root"), F.col("top").isNotNull().alias("moved")))
+        parents = moved.select("node", "root")
         if moved.where("moved").isEmpty():
+            return parents
+
+
+def merge(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (node, root) with the groups joined that ``links`` (a, b) connect. Nodes without a row are their own root."""
+    while True:
+        for end in "ab":
+            links = links.join(roots.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+        links = checkpoint(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        if links.isEmpty():
             return roots
+        # Every group that is linked with one of a smaller root joins the smallest of them.
+        joined = follow(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
+        above = joined.select(F.col("node").alias("root"), F.col("root").alias("top"))
+        moved = roots.join(above, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+        roots = checkpoint(moved.union(joined.join(roots, "node", "left_anti")))
 
 
 def linked_sets(sets: DataFrame) -> DataFrame:
-    """node and root for each of ``sets`` (node, n, shingles) that is linked with another, directly or through others."""
+    """node and root for each of ``sets`` (node, n, shingles) that is linked with a smaller one, directly or through others."""
     lists = checkpoint(candidate_lists(sets))
     sized = F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * SIMILAR
-    pair = [F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")]
+    hub = (F.col("node").alias("hub"), F.col("n").alias("hub_n"))
 
     # First each set meets the one that it shares most lists with, among the least of each list.
-    hubs = lists.groupBy("key").agg(F.min(F.struct(F.col("node").alias("hub"), F.col("n").alias("hub_n"))).alias("h")).select("key", "h.*")
+    hubs = lists.groupBy("key").agg(F.min(F.struct(*hub)).alias("h")).select("key", "h.*")
     shared = lists.join(hubs, "key").where("node <> hub").where(sized).groupBy("node", "hub").count()
-    closest = shared.groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
-    links = [checkpoint(similar_pairs(closest.select(*pair).distinct(), sets))]
+    closest = shared.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
+    roots = follow(similar_pairs(closest, sets).toDF("node", "root"))
     while True:
-        roots = components(reduce(DataFrame.union, links))
         known = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        open_ = known.groupBy("key").agg((F.min("root") != F.max("root")).alias("open")).where("open").select("key")
-        known = checkpoint(known.join(open_, "key"))
-        if known.isEmpty():
+        open_ = known.groupBy("key").agg((F.min("root") != F.max("root")).alias("open"), (F.count("*") > HUBS).alias("long"))
+        known = checkpoint(known.join(open_.where("open").drop("open"), "key"))
+        # In each list that isn't linked throughout, all members, or some of a long list, meet those of other groups.
+        some = known.where("long").groupBy("key", F.pmod(F.xxhash64("node"), F.lit(HUBS))).agg(F.min(F.struct(*hub, F.col("root").alias("hub_root"))).alias("h"))
+        hubs = known.where("NOT long").select("key", *hub, F.col("root").alias("hub_root")).union(some.select("key", "h.*"))
+        pairs = known.join(hubs, "key").where("root <> hub_root").where(sized)
+        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        roots = merge(roots, similar_pairs(pairs, sets))
+        # Those have met everyone in the list, and leave it.
+        met = some.select("key", F.col("h.hub").alias("node"))
+        lists = checkpoint(known.where("long").select("key", "node", "n").join(met, ["key", "node"], "left_anti"))
+        if lists.isEmpty():
             return roots
-        # Then some sets of each list meet all that they aren't linked with yet, and leave the list.
-        share = F.pmod(F.xxhash64("node"), F.lit(HUBS))
-        hubs = known.groupBy("key", share.alias("share")).agg(F.min(F.struct(F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("root").alias("hub_root"))).alias("h"))
-        hubs = checkpoint(hubs.select("key", "h.*"))
-        pairs = known.join(hubs, "key").where("root <> hub_root").where(sized).select(*pair).distinct()
-        links.append(checkpoint(similar_pairs(pairs, sets)))
-        lists = checkpoint(known.select("key", "node", "n").join(hubs.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti"))
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
