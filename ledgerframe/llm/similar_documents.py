@@ -35,8 +35,10 @@ MOST_ENUMERATED = 64
 TEXTS_AT_ONCE = 500
 # Hashes gathered before they are handed on, 4 bytes each.
 HASHES_AT_ONCE = 1 << 23
-# Documents of a list that are compared with all others of it in one round.
+# In lists of up to so many sets, all are compared with one another at once.
 HUBS = 64
+# Shingles of a set that look for a first partner.
+LEAST_SHINGLES = 8
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -134,29 +136,41 @@ def _prefix(shared: int) -> Column:
     return F.slice("shingles", 1, (F.col("n") - least + shared).cast("int"))
 
 
-def _enumerated_up_to(singles: DataFrame) -> int:
+def _enumerated_up_to(sets: DataFrame) -> int:
     """The largest size of set for which enumerating subsets costs less than scanning lists."""
-    lists = singles.groupBy("key").agg(F.count("*").alias("scanned"))
-    costs = singles.where(F.col("n") <= MOST_ENUMERATED).join(lists, "key").groupBy("n").agg(F.sum("scanned").alias("scan"), F.countDistinct("node").alias("sets"))
+    alike = sets.where(SIMILAR * F.col("n") <= 100 * MOST_ENUMERATED)
+    singles = alike.select(F.explode(_prefix(1)).alias("key"), "n")
+    lists = singles.groupBy("key", "n").count()
+    costs = lists.join(lists.groupBy("key").agg(F.sum("count").alias("scanned")), "key").groupBy("n").agg(F.sum(F.col("count") * F.col("scanned")).alias("scan"))
+    sizes = alike.where(F.col("n") <= MOST_ENUMERATED).groupBy("n").agg(F.count("*").alias("sets"))
     total, best, chosen = 0, 0, 0
-    for n, scan, sets in sorted(map(tuple, costs.collect())):  # one row for each small size
+    for n, scan, count in sorted(map(tuple, costs.join(sizes, "n").collect())):  # one row for each small size
         prefix = n - -(-n * SIMILAR // 100) + SUBSET
-        total += sets * prefix * (prefix - 1) // 2 - scan
+        total += count * prefix * (prefix - 1) // 2 - scan
         if total < best:
             best, chosen = total, n
     return chosen
 
 
-def candidate_lists(sets: DataFrame) -> DataFrame:
-    """key, node and n: any two similar sets share a key. Lists of one member are left out."""
-    singles = sets.select(F.explode(_prefix(1)).alias("key"), "node", "n")
-    small = _enumerated_up_to(singles)
-    pairs = F.transform(_prefix(SUBSET), lambda x, i: F.transform(F.slice(_prefix(SUBSET), i + 2, MOST_ENUMERATED), lambda y: F.xxhash64(x, y)))
-    subsets = sets.where(F.col("n") <= small).select(F.explode(F.flatten(pairs)).alias("key"), "node", "n")
+def with_keys(sets: DataFrame) -> DataFrame:
+    """node, n and ``keys`` of each set: any two similar sets share a key."""
+    small = _enumerated_up_to(sets)
+    subsets = F.flatten(F.transform(_prefix(SUBSET), lambda x, i: F.transform(F.slice(_prefix(SUBSET), i + 2, MOST_ENUMERATED), lambda y: F.xxhash64(x, y))))
+    none = F.array().cast("array<long>")
     # A small set can be similar to a large one, if it isn't much smaller.
-    lists = singles.where(100 * F.col("n") > SIMILAR * small).union(subsets)
-    lists = write_table(lists, fresh_dir(sets.sparkSession, "candidates"))
-    return lists.join(lists.groupBy("key").count().where("count > 1").select("key"), "key")
+    singles = F.when(100 * F.col("n") > SIMILAR * small, _prefix(1)).otherwise(none)
+    return sets.select("node", "n", F.concat(singles, F.when(F.col("n") <= small, subsets).otherwise(none)).alias("keys"))
+
+
+def rare_first(sets: DataFrame) -> DataFrame:
+    """node, n and ``keys``: the first shingles of each set, in the order of how many of ``sets`` have them.
+
+    Any two similar sets share one. Passages that many texts quote stand last, so that they make long
+    lists only for texts that hold little else.
+    """
+    exploded = sets.select("node", "n", F.explode("shingles").alias("key"))
+    counted = exploded.join(exploded.groupBy("key").count(), "key").groupBy("node").agg(F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("count", "key"))).alias("shingles"))
+    return counted.select("node", "n", F.transform(_prefix(1), lambda x: x["key"]).alias("keys"))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -194,29 +208,38 @@ def merge(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 def linked_sets(sets: DataFrame) -> DataFrame:
     """node and root for each of ``sets`` (node, n, shingles) that is linked with a smaller one, directly or through others."""
-    lists = checkpoint(candidate_lists(sets))
     sized = F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * SIMILAR
     hub = (F.col("node").alias("hub"), F.col("n").alias("hub_n"))
 
-    # First each set meets the one that it shares most lists with, among the least of each list.
-    hubs = lists.groupBy("key").agg(F.min(F.struct(*hub)).alias("h")).select("key", "h.*")
-    shared = lists.join(hubs, "key").where("node <> hub").where(sized).groupBy("node", "hub").count()
+    # First each set meets the one with which it shares most of its least shingles, among the first of those that have one of them.
+    # That links most copies, and saves comparing them with one another.
+    least = sets.select("node", "n", F.explode(F.slice("shingles", 1, LEAST_SHINGLES)).alias("key"))
+    hubs = least.groupBy("key").agg(F.min(F.struct(*hub)).alias("h")).select("key", "h.*")
+    shared = least.join(hubs, "key").where("node <> hub").where(sized).groupBy("node", "hub").count()
     closest = shared.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
     roots = follow(similar_pairs(closest, sets).toDF("node", "root"))
+
+    keyed, first, share = with_keys(sets), True, 4
     while True:
-        known = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        open_ = known.groupBy("key").agg((F.min("root") != F.max("root")).alias("open"), (F.count("*") > HUBS).alias("long"))
-        known = checkpoint(known.join(open_.where("open").drop("open"), "key"))
-        # In each list that isn't linked throughout, all members, or some of a long list, meet those of other groups.
-        some = known.where("long").groupBy("key", F.pmod(F.xxhash64("node"), F.lit(HUBS))).agg(F.min(F.struct(*hub, F.col("root").alias("hub_root"))).alias("h"))
-        hubs = known.where("NOT long").select("key", *hub, F.col("root").alias("hub_root")).union(some.select("key", "h.*"))
+        lists = keyed.join(roots, "node", "left").select("node", "n", F.coalesce("root", "node").alias("root"), F.explode("keys").alias("key"))
+        open_ = lists.groupBy("key").agg((F.min("root") != F.max("root")).alias("open"), (F.count("*") > HUBS).alias("long"))
+        known = checkpoint(lists.join(open_.where("open").drop("open"), "key"))
+        # In each list that isn't linked throughout, all members meet those of other groups.
+        hubs = known.where("NOT long").select("key", *hub, F.col("root").alias("hub_root"))
+        some = known.where("long").groupBy("key", F.pmod(F.xxhash64("node"), F.lit(share))).agg(F.min(F.struct(*hub, F.col("root").alias("hub_root"))).alias("h"))
+        if not first:  # of a long list only some, which then leave it: few at first, which link most copies
+            hubs, share = hubs.union(some.select("key", "h.*")), 8 * share
         pairs = known.join(hubs, "key").where("root <> hub_root").where(sized)
         pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
         roots = merge(roots, similar_pairs(pairs, sets))
-        # Those have met everyone in the list, and leave it.
-        met = some.select("key", F.col("h.hub").alias("node"))
-        lists = checkpoint(known.where("long").select("key", "node", "n").join(met, ["key", "node"], "left_anti"))
-        if lists.isEmpty():
+        rest = known.where("long")
+        if first:  # similar sets that only long lists hold are all among these
+            keyed = rare_first(sets.join(rest.select("node").distinct(), "node", "left_semi"))
+        else:
+            rest = rest.select("key", "node", "n").join(some.select("key", F.col("h.hub").alias("node")), ["key", "node"], "left_anti")
+            keyed = rest.groupBy("node", "n").agg(F.collect_list("key").alias("keys"))
+        keyed, first = checkpoint(keyed), False
+        if keyed.isEmpty():
             return roots
 
 
