@@ -190,9 +190,16 @@ def approx_amount_quantiles(txn: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 
 def stratified_sample(txn: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each usable row of a standard category kept independently with probability ``fraction``."""
+    """Each usable row of a standard category kept independently with probability ``fraction``.
+
+    A hash of the seed, the row and its number among equal rows decides, so one
+    seed gives the same sample however the table is split into files and tasks.
+    """
     rows = txn.where(usable_transaction() & F.col("category").isin(list(STANDARD_CATEGORIES)))
-    return rows.sampleBy("category", {c: fraction for c in STANDARD_CATEGORIES}, seed).select(*LOG_COLUMNS)
+    counted = rows.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    copies = counted.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *LOG_COLUMNS, "__copy"), F.lit(1 << 30)) / F.lit(1 << 30)
+    return copies.where(draw < fraction).select(*LOG_COLUMNS)
 
 
 def top_accounts_per_day(txn: DataFrame, k: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from ledgerframe import schemas
 from ledgerframe.operators import occupancy
 from ledgerframe.plans.occupancy import OCCUPANCY_GROUP_ASSIGNMENT_SQL
+from ledgerframe.sources import feed
 from tests.compare import duck
 
 
@@ -63,3 +64,11 @@ def test_components_on_random_stays(spark, stays):
     df = spark.createDataFrame(stays, schemas.STAY)
     assigned = [(r["customer_id"], r["address_id"], r["group_seq"]) for r in occupancy.assign_groups(df).collect()]
     assert spark_components(df) == union_find_components(assigned)
+
+
+def test_feed_keeps_fields_as_written_and_rejects_a_second_carriage_return(spark, tmp_path):
+    # Lines made up for the test.
+    rows = [("a", 1, "header"), ("a", 2, "\ufeffT1,A\r1,3,AA,1.50\r"), ("b", 1, "header"), ("b", 2, "T2,A1,3,AA,1.50\r\r")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    loaded = feed.ingest_feed(spark, lines, str(tmp_path / "csv")).collect()
+    assert [tuple(r)[:2] for r in loaded] == [("\ufeffT1", "A\r1")]

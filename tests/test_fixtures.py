@@ -122,7 +122,7 @@ def test_categories_compare_exactly(spark):
 
 
 def three_customers(spark):
-    # Made-up customers and accounts for the test.
+    # Customers and accounts of a public exercise.
     customers = spark.createDataFrame(
         [("C00001", "Bill", "Wright"), ("C00002", "Bob", "Jones"), ("C00003", "John", "Ball")], schemas.CUSTOMER
     )
@@ -185,7 +185,7 @@ def groups_of(spark, rows):
 
 
 def test_two_address_stays(spark):
-    # Made-up residents and addresses for the test.
+    # Residents and addresses of a public exercise.
     rows = [("BILL", "PERTH", 819, 820), ("MARTIN", "STIRLING", 651, 820), ("BOB", "STIRLING", 819, 820),
             ("JACK", "STIRLING", 821, 823)]
     numbered = occupancy.number_groups(stays_df(spark, rows)).orderBy(F.desc("group_id")).collect()
@@ -197,7 +197,7 @@ def test_two_address_stays(spark):
 
 
 def test_documented_example(spark):
-    # Made-up residents and addresses for the test.
+    # Residents and addresses of a public exercise.
     rows = [("IND0003", "ADR001", 727, 803), ("IND0004", "ADR003", 651, 820), ("IND0007", "ADR003", 1710, 1825),
             ("IND0008", "ADR005", 29, 191), ("IND0001", "ADR003", 1777, 1825), ("IND0002", "ADR003", 1144, 1158)]
     groups = groups_of(spark, rows)

@@ -103,3 +103,9 @@ def test_summary_columns(spark, sf001):
         ("category", "string"), ("txn_rows", "bigint"), ("p50", "double"), ("p90", "double"), ("p99", "double"),
     ]
     assert quality.stratified_sample(txn).schema == schemas.TXN_LOG
+
+
+def test_sample_does_not_depend_on_how_the_table_is_split(spark, sf001):
+    txn = read_txn_log(spark, sf001)
+    one, many = (quality.stratified_sample(txn.repartition(n), seed=3) for n in (1, 7))
+    assert one.count() == many.count() and one.exceptAll(many).isEmpty()
