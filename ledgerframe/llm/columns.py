@@ -28,10 +28,16 @@ def words_of(text: Column) -> Column:
 
 def normal_cdf(z: Column) -> Column:
     """The standard normal distribution function, with an error below 1e-7 (a polynomial of Abramowitz and Stegun, 26.2.17)."""
-    t = 1 / (1 + 0.2316419 * F.abs(z))
     weights = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
-    tail = F.lit(0.0)
-    for w in reversed(weights):
-        tail = t * (F.lit(w) + tail)
-    tail = tail * F.exp(-z * z / 2) / 2.5066282746310002
-    return F.when(z > 0, 1 - tail).otherwise(tail)
+
+    def upper_tail(t: Column) -> Column:
+        total = F.lit(0.0)
+        for w in reversed(weights):
+            total = t * (F.lit(w) + total)
+        return total
+
+    def of(z: Column) -> Column:
+        tail = let(1 / (1 + 0.2316419 * F.abs(z)), upper_tail) * F.exp(-z * z / 2) / 2.5066282746310002
+        return let(tail, lambda p: F.when(z > 0, 1 - p).otherwise(p))
+
+    return let(z, of)

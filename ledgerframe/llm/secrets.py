@@ -9,6 +9,8 @@ not to be random, over the whole corpus.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,39 +84,59 @@ def known_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(_known(text, rank) for rank in range(len(KNOWN_FORMS)))))
 
 
-def randomness(token: Column, alphabet: str) -> Column:
+def randomness(token: Column, alphabet: Column) -> Column:
     """The p-value of ``token`` as a uniform random string over ``alphabet``: three times the least of three tests' values."""
-    k = len(alphabet)
-    middle, spread = (k - 1) / 2, (k * k - 1) / 12
-
-    def tests(v: Column) -> Column:
-        n = F.size(v).cast("double")
-        following = F.slice(v, 2, F.size(v))
-        leading = F.slice(v, 1, F.size(v) - 1)
-        squares = F.aggregate(F.transform(F.array(*(F.lit(c) for c in range(k))), lambda c: F.pow(F.size(F.filter(v, lambda x: x == c)), F.lit(2.0))), F.lit(0.0), _add)
-        uneven = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
-        high = F.size(F.filter(v, lambda x: x > middle)).cast("double")
-        both = 2 * high * (n - high)
-        turns = F.aggregate(F.zip_with(leading, following, lambda a, b: ((a > middle) != (b > middle)).cast("double")), F.lit(1.0), _add)
-        runs = F.when(both > n, (turns - 1 - both / n) / F.sqrt(both * (both - n) / (n * n * (n - 1)))).otherwise(99.0)
-        serial = F.aggregate(F.zip_with(leading, following, lambda a, b: (a - middle) * (b - middle)), F.lit(0.0), _add) / (spread * F.sqrt(n - 1))
-        least = F.least(1 - normal_cdf(uneven), 2 - 2 * normal_cdf(F.abs(runs)), 2 - 2 * normal_cdf(F.abs(serial)))
-        return F.greatest(F.lit(0.0), F.least(F.lit(1.0), 3 * least))
+
+    def uneven(v: Column, n: Column, k: Column) -> Column:
+        squares = F.aggregate(F.transform(F.sequence(F.lit(0), k - 1), lambda c: F.pow(F.size(F.filter(v, lambda x: x == c)), F.lit(2.0))), F.lit(0.0), _add)
+        return (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
+
+    def over_neighbours(v: Column, value: Callable[[Column, Column], Column], start: float) -> Column:
+        """``start`` and the sum of ``value`` over neighbouring letters."""
+        return F.aggregate(F.zip_with(F.slice(v, 1, F.size(v) - 1), F.slice(v, 2, F.size(v)), value), F.lit(start), _add)
+
+    def runs(v: Column, n: Column) -> Column:
+        turns = over_neighbours(v, lambda a, b: ((a > 0) != (b > 0)).cast("double"), 1.0)
+        high = F.size(F.filter(v, lambda x: x > 0)).cast("double")
+        return let(
+            let(high, lambda h: 2 * h * (n - h)),
+            lambda both: F.when(both > n, (turns - 1 - both / n) / F.sqrt(both * (both - n) / (n * n * (n - 1)))).otherwise(99.0),
+        )
+
+    def tests(v: Column, n: Column, k: Column) -> Column:
+        centred = F.transform(v, lambda x: x - (k - 1) / 2)
+        serial = over_neighbours(centred, lambda a, b: a * b, 0.0) / ((k * k - 1) / 12 * F.sqrt(n - 1))
+        # One-sided for the letters' counts, two-sided for the others.
+        values = F.array(1 - normal_cdf(uneven(v, n, k)), *(2 - 2 * normal_cdf(F.abs(z)) for z in (let(centred, lambda c: runs(c, n)), serial)))
+        return F.greatest(F.lit(0.0), F.least(F.lit(1.0), 3 * F.array_min(values)))
 
     letters = F.split(F.rtrim(token, F.lit("=")), "")
-    return let(F.transform(letters, lambda c: F.call_function("instr", F.lit(alphabet), c) - 1), tests)
+    return let(
+        F.transform(letters, lambda c: F.call_function("instr", alphabet, c) - 1),
+        lambda v: let(F.size(v).cast("double"), lambda n: let(F.length(alphabet), lambda k: tests(v, n, k))),
+    )
 
 
 def random_tokens(text: Column) -> Column:
     """Long tokens of ``text`` that look encoded: start, end, class (encoding and length) and p-value."""
 
-    def tested(m: Column) -> Column:
-        kind, p = F.lit(None).cast("int"), F.lit(None).cast("double")
+    def encoding(token: Column) -> Column:
+        found = F.lit(None).cast("struct<number:int,alphabet:string>")
         for number, (_, pattern, alphabet) in reversed(list(enumerate(ENCODINGS))):
-            kind = F.when(m["value"].rlike(pattern), number).otherwise(kind)
-            p = F.when(m["value"].rlike(pattern), randomness(m["value"], alphabet)).otherwise(p)
+            found = F.when(token.rlike(pattern), F.struct(F.lit(number).alias("number"), F.lit(alphabet).alias("alphabet"))).otherwise(found)
+        return found
+
+    def tested(m: Column) -> Column:
         band = F.least(F.floor(F.log2(F.length(m["value"]))), F.lit(LENGTH_CLASSES - 1)).cast("int")
-        return F.struct(m["start"].alias("start"), m["end"].alias("end"), (kind * LENGTH_CLASSES + band).alias("class"), p.alias("p"))
+        return let(
+            encoding(m["value"]),
+            lambda e: F.struct(
+                m["start"].alias("start"),
+                m["end"].alias("end"),
+                (e["number"] * LENGTH_CLASSES + band).alias("class"),
+                F.when(e.isNotNull(), randomness(m["value"], e["alphabet"])).alias("p"),
+            ),
+        )
 
     return F.filter(F.transform(_matches(text, LONG_TOKEN), tested), lambda m: m["p"].isNotNull())
 
