@@ -1,9 +1,9 @@
-"""Exact arithmetic on two-decimal amounts.
+"""Exact arithmetic on amounts that arrive as doubles.
 
-Amounts arrive as doubles that hold two-decimal values. Sums and means that
-are reported rounded must be rounded from the exact decimal value, so those
-paths work in integer minor units (cents): sums of longs are exact and do not
-depend on the order in which partial aggregates are merged.
+Sums must not depend on the order in which partial aggregates are merged, which
+sums of doubles do. Reports that round to two decimals work in integer minor
+units (cents). Results that aren't rounded sum decimals, which keep every
+decimal place that was written.
 """
 
 from __future__ import annotations
@@ -12,6 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def exact_amount(amount: Column) -> Column:
+    """Amount as a decimal with up to ten places, for sums that are reported unrounded."""
+    return amount.cast("decimal(28,10)")
+
+
 def to_units(amount: Column, scale: int = 2) -> Column:
     """Amount as a whole number of minor units (``scale`` decimal places)."""
     return F.round(amount * (10**scale)).cast("long")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.money import to_units, units_to_double
+from ledgerframe.functions.money import exact_amount
 from ledgerframe.functions.predicates import STANDARD_CATEGORIES, usable_transaction
 from ledgerframe.operators.trailing import usable
 from ledgerframe.plans.topk import top_k_per_group
@@ -114,7 +114,7 @@ def unknown_accounts(txn: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     per_account = txn.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("txn_rows"),
-        units_to_double(F.sum(to_units(F.col("transaction_amount")))).alias("total_amount"),
+        F.sum(exact_amount(F.col("transaction_amount"))).cast("double").alias("total_amount"),
         F.min("transaction_day").alias("first_day"),
         F.max("transaction_day").alias("last_day"),
     )
@@ -205,12 +205,12 @@ def stratified_sample(txn: DataFrame, fraction: float = 0.01, seed: int = 42) ->
 def top_accounts_per_day(txn: DataFrame, k: int = 10) -> DataFrame:
     """Per day, the ``k`` accounts with the largest total amount (ties by account id)."""
     totals = usable(txn).groupBy("transaction_day", "account_id").agg(
-        F.sum(to_units(F.col("transaction_amount"))).alias("__units")
+        F.sum(exact_amount(F.col("transaction_amount"))).alias("__total")
     )
     top = top_k_per_group(
-        totals, ["transaction_day"], [F.desc("__units"), F.asc("account_id")], k, spread_col="account_id"
+        totals, ["transaction_day"], [F.desc("__total"), F.asc("account_id")], k, spread_col="account_id"
     )
     return top.select(
         "transaction_day", F.col("rank").cast("int").alias("rank"), "account_id",
-        units_to_double(F.col("__units")).alias("day_total"),
+        F.col("__total").cast("double").alias("day_total"),
     )

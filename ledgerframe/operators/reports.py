@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.money import half_up_mean_units, to_units, units_to_double
+from ledgerframe.functions.money import exact_amount, half_up_mean_units, to_units, units_to_double
 from ledgerframe.functions.predicates import STANDARD_CATEGORIES, TOTAL_CATEGORIES, category_is
 from ledgerframe.operators.trailing import WIDTH, daily_units, report_days_of, usable
 from ledgerframe.plans.broadcast import bounded_broadcast
@@ -42,7 +42,7 @@ def uncovered_days(days: DataFrame, width: int = WIDTH) -> DataFrame:
 def daily_totals(txn: DataFrame) -> DataFrame:
     """Total of all usable amounts per day, exact and rounded to two decimals."""
     return usable(txn).groupBy("transaction_day").agg(
-        units_to_double(F.sum(to_units(F.col("transaction_amount")))).alias("transaction_sum")
+        F.sum(exact_amount(F.col("transaction_amount"))).cast("double").alias("transaction_sum")
     )
 
 

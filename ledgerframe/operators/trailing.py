@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerframe.functions.money import to_units, units_to_double
+from ledgerframe.functions.money import exact_amount, to_units
 from ledgerframe.functions.predicates import TOTAL_CATEGORIES, category_is, usable_transaction
 
 WIDTH = 5
@@ -51,14 +51,14 @@ def _total_name(code: str) -> str:
 
 
 def daily_units(
-    txn: DataFrame, categories: Sequence[str] = TOTAL_CATEGORIES, with_counts: bool = False
+    txn: DataFrame, categories: Sequence[str] = TOTAL_CATEGORIES, with_counts: bool = False, unit: Callable[[Column], Column] = to_units
 ) -> DataFrame:
-    """Compact (account, day) rows of usable transactions, sums in exact minor units.
+    """Compact (account, day) rows of usable transactions, with sums of ``unit`` of the amounts: minor units or exact decimals.
 
     Columns: ``n`` (rows), ``units`` (sum), ``max_amount``, ``u_<code>`` (sum
     per category, 0 when none) and, with ``with_counts``, ``n_<code>``.
     """
-    units = to_units(F.col("transaction_amount"))
+    units = unit(F.col("transaction_amount"))
     counts = [F.count(F.when(category_is(c), F.lit(1))).alias(f"n_{c}") for c in categories]
     return usable(txn).groupBy("account_id", "transaction_day").agg(
         F.count(F.lit(1)).alias("n"),
@@ -75,14 +75,14 @@ def account_day_totals(txn: DataFrame, categories: Sequence[str] = TOTAL_CATEGOR
     This is the compact basis of every trailing window: any window statistic
     that is a sum, count or maximum can be assembled from these rows.
     """
-    daily = daily_units(txn, categories)
+    daily = daily_units(txn, categories, unit=exact_amount)
     return daily.select(
         "account_id",
         "transaction_day",
         F.col("n").alias("txn_count"),
-        units_to_double(F.col("units")).alias("total_amount"),
+        F.col("units").cast("double").alias("total_amount"),
         "max_amount",
-        *[units_to_double(F.col(f"u_{c}")).alias(_total_name(c)) for c in categories],
+        *[F.col(f"u_{c}").cast("double").alias(_total_name(c)) for c in categories],
     )
 
 
@@ -129,7 +129,7 @@ def trailing_stats(
     categories count only in the maximum and the mean.
     """
     rows = txn.where(F.col("transaction_day").between(first_day - width, last_day - 1))
-    daily = daily_units(rows, categories)
+    daily = daily_units(rows, categories, unit=exact_amount)
     windows = daily.select(
         report_days_of(F.col("transaction_day"), width).alias("report_day"),
         *[c for c in daily.columns if c != "transaction_day"],
@@ -147,8 +147,8 @@ def trailing_stats(
         F.col("report_day").cast("int").alias("transaction_day"),
         "account_id",
         max_col.alias("max_transaction"),
-        (units_to_double(F.col("units")) / F.col("n")).alias("avg_transaction"),
-        *[units_to_double(F.col(f"u_{c}")).alias(_total_name(c)) for c in categories],
+        (F.col("units").cast("double") / F.col("n")).alias("avg_transaction"),
+        *[F.col(f"u_{c}").cast("double").alias(_total_name(c)) for c in categories],
     )
 
 
@@ -194,12 +194,12 @@ ColumnAggregator = Callable[[], Sequence[Column]]
 def trailing_stats_aggregator() -> list[Column]:
     """The default aggregator: the statistics of :func:`trailing_stats`, from window rows."""
     amount = F.col("transaction_amount")
-    units = to_units(amount)
+    units = exact_amount(amount)
     return [
         F.max(amount).alias("max_transaction"),
-        (units_to_double(F.sum(units)) / F.count(F.lit(1))).alias("avg_transaction"),
+        (F.sum(units).cast("double") / F.count(F.lit(1))).alias("avg_transaction"),
         *[
-            units_to_double(F.coalesce(F.sum(F.when(category_is(c), units)), F.lit(0))).alias(_total_name(c))
+            F.coalesce(F.sum(F.when(category_is(c), units)), F.lit(0)).cast("double").alias(_total_name(c))
             for c in TOTAL_CATEGORIES
         ],
     ]
@@ -312,7 +312,7 @@ def customer_trailing_totals(
         .distinct()
     )
     rows = txn.where(F.col("transaction_day").between(first_day - width, last_day - 1))
-    daily = daily_units(rows, categories=()).select(
+    daily = daily_units(rows, categories=(), unit=exact_amount).select(
         "account_id", "transaction_day", F.col("n").alias("txn_count"),
         F.col("units").alias("total_amount"), "max_amount",
     )
@@ -334,5 +334,5 @@ def customer_trailing_totals(
     ).select(
         F.col("report_day").cast("int").alias("transaction_day"),
         "customer_id", "active_accounts", "txn_count",
-        units_to_double(F.col("total_amount")).alias("total_amount"), "max_amount",
+        F.col("total_amount").cast("double").alias("total_amount"), "max_amount",
     )

@@ -4,10 +4,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from ledgerframe import schemas
-from ledgerframe.operators import occupancy
+from ledgerframe.operators import occupancy, reports, trailing
 from ledgerframe.plans.occupancy import OCCUPANCY_GROUP_ASSIGNMENT_SQL
 from ledgerframe.sources import feed
 from tests.compare import duck
+from tests.fixtures_util import txn_rows_df
 
 
 def union_find_components(assignments):
@@ -72,3 +73,10 @@ def test_feed_keeps_fields_as_written_and_rejects_a_second_carriage_return(spark
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     loaded = feed.ingest_feed(spark, lines, str(tmp_path / "csv")).collect()
     assert [tuple(r)[:2] for r in loaded] == [("\ufeffT1", "A\r1")]
+
+
+def test_unrounded_statistics_keep_every_decimal_place(spark):
+    rows = txn_rows_df(spark, [("A", 3, "AA", 1.005)])
+    row = trailing.trailing_stats(rows).where("transaction_day = 4").first()
+    assert (row["avg_transaction"], row["aa_total"]) == (1.005, 1.005)
+    assert reports.daily_totals(rows).first()["transaction_sum"] == 1.005

@@ -94,16 +94,21 @@ def test_watermark_drops_rows_after_the_day_closes(spark, tmp_path):
         [("T1", "A", 1, "AA", 1.0, day1 + dt.timedelta(hours=5)), ("T2", "A", 2, "AA", 2.0, day1 + dt.timedelta(days=1, hours=1))],
         [("T3", "A", 1, "AA", 4.0, day1 + dt.timedelta(days=3, hours=23))],
         [("T4", "A", 1, "AA", 8.0, day1 + dt.timedelta(days=4, hours=1)), ("T5", "A", 9, "AA", 1.0, day1 + dt.timedelta(days=9))],
-        [("T6", "A", 20, "AA", 1.0, day1 + dt.timedelta(days=30))],
+        [("T6", "A", 20, "AA", 1.0, day1 + dt.timedelta(days=22)), ("T7", "A", 2, "AA", 1.0, day1 + dt.timedelta(days=22))],
     ]
     landing = os.path.join(tmp_path, "landing")
     sink, late, ckpt = (os.path.join(tmp_path, p) for p in ("sink", "late", "ckpt"))
-    deliver(spark, rows, landing, schemas.TXN_LOG)
-    run(lambda: log.start_watermark_totals(log.read_log_stream(spark, landing, 1), sink, late, ckpt, trigger=NOW))
-    totals = {r["transaction_day"]: (r["txn_count"], r["total_amount"]) for r in log.read_watermark_totals(spark, sink).collect()}
-    assert totals[1] == (2, 5.0) and totals[2] == (1, 2.0) and totals[9] == (1, 1.0)
-    dropped = {r["transaction_day"]: r["late_rows"] for r in log.read_late_rows(spark, late).collect()}
-    assert dropped == {1: 1}
+    late_counts, late_ckpt = (os.path.join(tmp_path, p) for p in ("late_counts", "late_ckpt"))
+    shown = []
+    for i, arrived in enumerate(rows):
+        deliver(spark, [arrived], os.path.join(landing, f"s{i}"), schemas.TXN_LOG)
+        run(lambda: log.start_watermark_totals(log.read_log_stream(spark, f"{landing}/*"), sink, late, ckpt, trigger=NOW))
+        run(lambda: log.start_late_counts(log.read_log_stream(spark, f"{landing}/*"), late_counts, late_ckpt, trigger=NOW))
+        shown.append({r["transaction_day"]: (r["txn_count"], r["total_amount"]) for r in log.read_watermark_totals(spark, sink, late).collect()})
+    # Days 1 and 2 close before the third arrival's last row, day 20 after the last arrival.
+    assert shown[:2] == [{}, {}] and shown[2] == {1: (2, 5.0), 2: (1, 2.0)}
+    assert shown[3].items() >= shown[2].items() and 20 not in shown[3]
+    assert {r["transaction_day"]: r["late_rows"] for r in log.read_late_counts(spark, late_counts).collect()} == {1: 1, 2: 1}
 
 
 def feed_rows(name, lines):
