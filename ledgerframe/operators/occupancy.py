@@ -120,6 +120,8 @@ def vacancy_gaps(stays: DataFrame) -> DataFrame:
     """Per address, each run of days between consecutive overlap groups when no stay is recorded.
 
     Groups of stays that end before they start hold no days and are ignored.
+    A stay without an end day occupies the address from its start on, so no gap
+    follows it.
     Valid groups at one address never overlap and follow each other in group
     order, so a gap is the days after one group's end and before the next
     group's start; adjacent groups leave no gap. Only group spans are built
@@ -128,7 +130,12 @@ def vacancy_gaps(stays: DataFrame) -> DataFrame:
     spans = assign_groups(stays).groupBy("address_id", "group_seq").agg(
         F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date")
     ).where(F.col("to_date") >= F.col("from_date"))
-    following = F.lead("from_date").over(Window.partitionBy("address_id").orderBy("group_seq"))
+    unended = stays.where("to_date IS NULL").groupBy("address_id").agg(F.min("from_date").alias("__unended"))
+    earlier = spans.join(unended, "address_id", "left").where("__unended IS NULL OR from_date < __unended")
+    spans = earlier.select("address_id", "from_date", "to_date").union(
+        unended.select("address_id", "__unended", F.lit(None).cast("int"))
+    )
+    following = F.lead("from_date").over(Window.partitionBy("address_id").orderBy("from_date", F.col("to_date").asc_nulls_last()))
     return (
         spans.withColumn("__next", following)
         .where(F.col("__next") > F.col("to_date") + 1)

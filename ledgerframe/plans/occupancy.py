@@ -83,10 +83,15 @@ FROM groups ORDER BY rank LIMIT 100
 
 OCCUPANCY_VACANCY_GAPS_SQL = f"""
 {_GROUPS_SQL},
-valid AS (SELECT * FROM groups WHERE to_date >= from_date),
+unended AS (SELECT address_id, min(from_date) AS since FROM occupancy WHERE to_date IS NULL GROUP BY 1),
+spans AS (
+  SELECT address_id, from_date, to_date FROM groups LEFT JOIN unended USING (address_id)
+  WHERE to_date >= from_date AND (since IS NULL OR from_date < since)
+  UNION ALL SELECT address_id, since, NULL FROM unended
+),
 nxt AS (
-  SELECT address_id, to_date, lead(from_date) OVER (PARTITION BY address_id ORDER BY group_seq) AS next_from
-  FROM valid
+  SELECT address_id, to_date, lead(from_date) OVER (PARTITION BY address_id ORDER BY from_date) AS next_from
+  FROM spans
 )
 SELECT address_id, to_date + 1 AS gap_from, next_from - 1 AS gap_to, next_from - to_date - 1 AS gap_days
 FROM nxt WHERE next_from > to_date + 1

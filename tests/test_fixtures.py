@@ -337,6 +337,6 @@ def test_read_rejects_missing_or_retyped_columns(spark, tmp_path):
 
 def test_vacancy_gaps(spark):
     rows = [("a", "X", 1, 5), ("b", "X", 6, 9), ("c", "X", 12, 14), ("d", "X", 20, 15), ("e", "X", 30, 31),
-            ("f", "Y", 3, 3)]
+            ("f", "Y", 3, 3), ("g", "Z", 1, 2), ("h", "Z", 5, None), ("i", "Z", 9, 9), ("j", "Z", 20, 21)]
     got = sorted(tuple(r) for r in occupancy.vacancy_gaps(stays_df(spark, rows)).collect())
-    assert got == [("X", 10, 11, 2), ("X", 15, 29, 15)]
+    assert got == [("X", 10, 11, 2), ("X", 15, 29, 15), ("Z", 3, 4, 2)]
