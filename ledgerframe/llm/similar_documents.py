@@ -181,29 +181,34 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return of_both.where(100 * F.col("both") >= SIMILAR * (F.col("sizes") - F.col("both"))).select("a", "b")
 
 
-def follow(parents: DataFrame) -> DataFrame:
-    """node and root from node and root, a smaller node, by stepping up until no root has a root of its own."""
-    while True:
-        above = parents.select(F.col("node").alias("root"), F.col("root").alias("top"))
-        moved = checkpoint(parents.join(above, "root", "left").select("node", F.coalesce("top", "root").alias("root"), F.col("top").isNotNull().alias("moved")))
-        parents = moved.select("node", "root")
-        if moved.where("moved").isEmpty():
-            return parents
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that connect the same nodes as those of each batch, each from a node straight to the smallest of its group."""
+    for batch in batches:
+        nodes, ends = np.unique(np.concatenate([batch.column(c).to_numpy() for c in "ab"]), return_inverse=True)
+        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(0), root[ends].min(0))
+            while (root[root] != root).any():
+                root = root[root]
+        below = root != np.arange(len(nodes))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[below]), pa.array(nodes[root[below]])], ["a", "b"])
 
 
-def merge(roots: DataFrame, links: DataFrame) -> DataFrame:
+def merge(roots: DataFrame | None, links: DataFrame) -> DataFrame:
     """``roots`` (node, root) with the groups joined that ``links`` (a, b) connect. Nodes without a row are their own root."""
     while True:
-        for end in "ab":
+        for end in "ab" if roots is not None else "":
             links = links.join(roots.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
-        links = checkpoint(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        if links.isEmpty():
+        links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        links = checkpoint(links.mapInArrow(_forest, "a long, b long"))
+        if roots is not None and links.isEmpty():
             return roots
-        # Every group that is linked with one of a smaller root joins the smallest of them.
-        joined = follow(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
-        above = joined.select(F.col("node").alias("root"), F.col("root").alias("top"))
-        moved = roots.join(above, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
-        roots = checkpoint(moved.union(joined.join(roots, "node", "left_anti")))
+        # Only groups that are linked with no smaller one take others in, so that every root stays one step away.
+        joined = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")).join(links.select(F.col("a").alias("root")), "root", "left_anti").select("node", "root")
+        if roots is not None:
+            above = joined.select(F.col("node").alias("root"), F.col("root").alias("top"))
+            joined = joined.union(roots.join(above, "root", "left").select("node", F.coalesce("top", "root").alias("root")))
+        roots = checkpoint(joined)
 
 
 def linked_sets(sets: DataFrame) -> DataFrame:
@@ -217,7 +222,7 @@ def linked_sets(sets: DataFrame) -> DataFrame:
     hubs = least.groupBy("key").agg(F.min(F.struct(*hub)).alias("h")).select("key", "h.*")
     shared = least.join(hubs, "key").where("node <> hub").where(sized).groupBy("node", "hub").count()
     closest = shared.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
-    roots = follow(similar_pairs(closest, sets).toDF("node", "root"))
+    roots = merge(None, similar_pairs(closest, sets))
 
     keyed, first, share = with_keys(sets), True, 4
     while True:
