@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import time
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from ledgerframe.operators import occupancy as occ
 from ledgerframe.operators import trailing
 from ledgerframe.streaming import incremental, ingest, log, occupancy
 from ledgerframe.sources.tables import read_txn_log
+from ledgerframe.streaming.sinks import append_batch
 
 NOW = {"availableNow": True}
 
@@ -67,6 +69,28 @@ def test_daily_totals_resume_without_double_counting(spark, tmp_path, log_parts)
     assert same(log.read_daily_totals(spark, sink), expected)
 
 
+def test_compacted_totals_are_the_same_and_skip_old_batches(spark, tmp_path):
+    sink = os.path.join(tmp_path, "sink")
+
+    def write(batch_id, rows):
+        append_batch(spark.createDataFrame([(d, n, Decimal(t)) for d, n, t in rows], log.DAILY_TOTALS), sink, batch_id)
+
+    def totals():
+        return sorted(map(tuple, log.read_daily_totals(spark, sink).collect()))
+
+    write(0, [(1, 1, "1.005"), (2, 1, "5")])
+    write(1, [(1, 2, "3")])
+    assert totals() == [(1, 2, 3.0), (2, 1, 5.0)]
+    log.compact_daily_totals(spark, sink)
+    assert totals() == [(1, 2, 3.0), (2, 1, 5.0)]
+    write(0, [(7, 7, "7")])  # would show if batches before the compaction were still read
+    write(2, [(2, 4, "6"), (3, 1, "1")])
+    expected = [(1, 2, 3.0), (2, 4, 6.0), (3, 1, 1.0)]
+    assert totals() == expected
+    log.compact_daily_totals(spark, sink)
+    assert totals() == expected
+
+
 def test_trailing_stats_stream_equals_batch(spark, tmp_path, log_parts):
     full, parts = log_parts
     sink, ckpt = os.path.join(tmp_path, "sink"), os.path.join(tmp_path, "ckpt")
