@@ -22,15 +22,19 @@ KNOWN_FORMS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-LONG_TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+# An equals sign belongs to a token only as padding at its end; elsewhere it divides a name from its value.
+LONG_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:={1,6}(?![A-Za-z0-9+/_=-]))?"
 # Encodings in the order of inference: name, pattern and alphabet. A token of letters in one case alone is a word.
-DIGITS, UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = (
-    ("hex", "^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", f"{DIGITS}abcdef"),
-    ("upper hex", "^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", f"{DIGITS}ABCDEF"),
+    ("hex", "^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+=*$", f"{DIGITS}abcdef"),
+    ("upper hex", "^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+=*$", f"{DIGITS}ABCDEF"),
     ("base32", "^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$", f"{UPPER}234567"),
-    ("base64", "^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/]+=*$", f"{UPPER}{UPPER.lower()}{DIGITS}+/"),
-    ("url base64", "^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9_-]+=*$", f"{UPPER}{UPPER.lower()}{DIGITS}-_"),
+    ("lower base32", "^(?=.*[2-7])(?=.*[a-z])[a-z2-7]+=*$", f"{LOWER}234567"),
+    ("capitals and digits", "^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+=*$", f"{UPPER}{DIGITS}"),
+    ("lower case and digits", "^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+=*$", f"{LOWER}{DIGITS}"),
+    ("base64", "^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/]+=*$", f"{UPPER}{LOWER}{DIGITS}+/"),
+    ("url base64", "^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9_-]+=*$", f"{UPPER}{LOWER}{DIGITS}-_"),
 )
 # Levels that a token's p-value may have to exceed, and the share of accepted tokens that may be no secret.
 LEVELS = (0.001, 0.01, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5)
