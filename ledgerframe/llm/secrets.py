@@ -39,6 +39,8 @@ ENCODINGS = (
 # Levels that a token's p-value may have to exceed, and the share of accepted tokens that may be no secret.
 LEVELS = (0.001, 0.01, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5)
 FALSE_DISCOVERIES = 0.05
+# Classes with fewer distinct tokens above the lowest level share one estimate. From 1000 random tokens, 99 % are accepted on average.
+LEAST_TOKENS = 1000
 LENGTH_CLASSES = 16
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -122,7 +124,7 @@ def randomness(token: Column, alphabet: Column) -> Column:
 
 
 def random_tokens(text: Column) -> Column:
-    """Long tokens of ``text`` that look encoded: start, end, class (encoding and length) and p-value."""
+    """Long tokens of ``text`` that look encoded: start, end, class (encoding and length), hash and p-value."""
 
     def encoding(token: Column) -> Column:
         found = F.lit(None).cast("struct<number:int,alphabet:string>")
@@ -138,6 +140,7 @@ def random_tokens(text: Column) -> Column:
                 m["start"].alias("start"),
                 m["end"].alias("end"),
                 (e["number"] * LENGTH_CLASSES + band).alias("class"),
+                F.xxhash64(m["value"]).alias("hash"),
                 F.when(e.isNotNull(), randomness(m["value"], e["alphabet"])).alias("p"),
             ),
         )
@@ -150,20 +153,27 @@ def acceptance_levels(docs: DataFrame) -> dict[int, float]:
 
     Random tokens spread evenly over the p-values, the others gather near 0.
     So twice the number above a half estimates the random ones, and what a level
-    accepts beyond their share is false.
+    accepts beyond their share is false. Copies of a token count once. Classes
+    with too few tokens for an estimate are pooled, with the next larger ones if need be.
     """
-    tokens = docs.select(F.explode(random_tokens(F.coalesce("text", F.lit("")))).alias("t")).select("t.*")
+    tokens = docs.select(F.explode(random_tokens(F.coalesce("text", F.lit("")))).alias("t")).select("t.class", "t.hash", "t.p").distinct()
     above = [F.count(F.when(F.col("p") > level, 1)).alias(f"above{i}") for i, level in enumerate(LEVELS)]
+    # One row for each encoding and length class.
+    counts = {row["class"]: row[1:] for row in tokens.groupBy("class").agg(*above).collect()}
+    pool = (0,) * len(LEVELS)
+    for own in sorted(counts.values()):
+        if min(own[0], pool[0]) < LEAST_TOKENS:
+            pool = tuple(map(sum, zip(pool, own, strict=True)))
     chosen = {}
-    for row in tokens.groupBy("class").agg(*above).collect():  # one row for each encoding and length class
-        accepted = row[1:]
+    for kind, own in counts.items():
+        accepted = own if own[0] >= LEAST_TOKENS else pool
         fits = [
             level
             for level, n in zip(LEVELS, accepted, strict=True)
             if n and n - 2 * accepted[-1] * (1 - level) <= FALSE_DISCOVERIES * n
         ]
         if fits:
-            chosen[row["class"]] = fits[0]
+            chosen[kind] = fits[0]
     return chosen
 
 
