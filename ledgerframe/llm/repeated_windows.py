@@ -178,7 +178,8 @@ def repeated_spans(texts: DataFrame, most_together: int = 5 * RUNS_AT_ONCE) -> D
     again = single.groupBy("window").count().where("count > 1")
     counted = single.join(again, "window").select(*TEXT, "start", F.lit(1).cast("long").alias("windows"))
 
-    found = runs.where("anchor IS NULL").select(place).union(whole).union(compared).union(counted)
+    # Copies of a text have the same spans, and any number of them must fit in one row.
+    found = runs.where("anchor IS NULL").select(place).union(whole).union(compared).union(counted).distinct()
     return found.groupBy(*TEXT).agg(F.collect_list(F.struct("start", "windows")).alias("found")).mapInArrow(
         _covered_bytes, f"{RUNS.split(', doc_id')[0]}, repeated array<struct<start:long,end:long>>"
     )
