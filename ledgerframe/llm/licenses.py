@@ -36,9 +36,9 @@ NOTICES = (
 SHINGLE_WORDS = 3
 WINDOW_WORDS, STEP_WORDS = 8, 4
 # The shortest notices have 5 words, which always lie whole in some window and are 3 of its 6
-# shingles. 8 bands of one row retrieve them with probability 1 - 0.5 ** 8 = 0.996. Longer
-# notices share at least 3 of 7 shingles with each of two windows or more: 1 - (4 / 7) ** 16 = 0.9999.
-BANDS = 8
+# shingles. 16 bands of one row retrieve them with probability 1 - 0.5 ** 16 = 0.99998. Longer
+# notices share at least 3 of 7 shingles with each of two windows or more, which fails still less often.
+BANDS = 16
 CONTAINMENT = 0.8
 
 
@@ -54,8 +54,11 @@ def shingles(text: Column) -> Column:
 
 
 def _band_mask(band: int) -> int:
-    """The number that turns a shingle's hash into that of the band's hash function, by exclusive or."""
-    return (band + 1) * 0x9E3779B97F4A7C15 % (1 << 63)
+    """The number that turns a shingle's hash into that of the band's hash function, by exclusive or.
+
+    It is signed and uses all 64 bits: if no band flipped the sign, negative hashes would be the least in every band.
+    """
+    return ((band + 1) * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63)
 
 
 def _band_minima(hashes: Column, band: int) -> Column:
