@@ -21,9 +21,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents keep the one with the smallest id."""
-    groups = similar_documents.group_similar(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Of each group of similar documents keep one row with the smallest id, or one without an id if none has any."""
+    rows = similar_documents.numbered_rows(docs)
+    first = similar_documents.group_rows(rows).where("doc_id <=> component_id").groupBy("group_id").agg(F.min("row_id").alias("row_id"))
+    return rows.join(first, "row_id", "left_semi").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -69,14 +69,14 @@ def _deal_hashes(docs: DataFrame, buckets: int) -> DataFrame:
             for b in range(buckets):
                 own = order[ends[b] : ends[b + 1]]
                 counts = np.bincount(owner[own], minlength=len(sets)).astype("<u4")
-                listed = [pa.array([[d[k] for d in docs] if b == 0 else None], pa.list_(pa.int64())) for k in range(3)]
+                listed = [pa.array([[d[k] for d in docs] if b == 0 else None], pa.list_(pa.int64())) for k in range(4)]
                 packed = [pa.array([x.tobytes()], pa.binary()) for x in (hashes[own].astype("<u4"), counts)]
-                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([b]), *packed, *listed], ["chunk", "bucket", "hashes", "counts", "doc_ids", "sizes", "sets"])
+                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([b]), *packed, *listed], ["chunk", "bucket", "hashes", "counts", "row_ids", "doc_ids", "sizes", "sets"])
 
         for batch in batches:
-            for doc_id, own in zip(batch.column("doc_id").to_pylist(), _sets(batch), strict=True):
+            for row_id, doc_id, own in zip(*(batch.column(c).to_pylist() for c in ("row_id", "doc_id")), _sets(batch), strict=True):
                 name = _fingerprint(own)
-                docs.append((doc_id, len(own), name))
+                docs.append((row_id, doc_id, len(own), name))
                 if name not in sets:
                     sets[name] = own
                     held += len(own)
@@ -87,7 +87,7 @@ def _deal_hashes(docs: DataFrame, buckets: int) -> DataFrame:
             yield from close()
 
     return docs.mapInArrow(
-        deal, "chunk long, bucket long, hashes binary, counts binary, doc_ids array<long>, sizes array<long>, sets array<long>"
+        deal, "chunk long, bucket long, hashes binary, counts binary, row_ids array<long>, doc_ids array<long>, sizes array<long>, sets array<long>"
     )
 
 
@@ -104,30 +104,23 @@ def _count_repeated(table: pa.Table) -> pa.Table:
         ends = at + np.append(0, np.cumsum(np.frombuffer(own, "<u4").astype(np.int64)))
         out.append(np.diff(sums[ends]).astype("<u4").tobytes())
         at = int(ends[-1])
-    return table.select(["chunk", "doc_ids", "sizes", "sets"]).add_column(1, "repeated", pa.array(out, pa.binary()))
+    return table.select(["chunk", "row_ids", "doc_ids", "sizes", "sets"]).add_column(1, "repeated", pa.array(out, pa.binary()))
 
 
 def _of_documents(table: pa.Table) -> pa.Table:
-    """Of one task's documents: doc_id, size of the set, its fingerprint, and how many of its shingles are repeated."""
+    """Of one task's documents: row_id, doc_id, size of the set, its fingerprint, and how many of its shingles are repeated."""
     listed = table.filter(table["sets"].is_valid())
-    doc_ids, sizes, sets = (listed[c].combine_chunks().flatten() for c in ("doc_ids", "sizes", "sets"))
+    row_ids, doc_ids, sizes, sets = (listed[c].combine_chunks().flatten() for c in ("row_ids", "doc_ids", "sizes", "sets"))
     repeated = np.sum([np.frombuffer(x, "<u4") for x in table["repeated"].to_pylist()], 0).astype(np.int64)
     _, first, number = np.unique(sets.to_numpy(), return_index=True, return_inverse=True)
     place = np.argsort(np.argsort(first))  # sets are numbered as they first occur
-    return pa.table({"doc_id": doc_ids, "n_shingles": sizes, "node": sets, "repeated": repeated[place[number]]})
+    return pa.table({"row_id": row_ids, "doc_id": doc_ids, "n_shingles": sizes, "node": sets, "repeated": repeated[place[number]]})
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = list(_sets(batch))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([_fingerprint(s) for s in sets], pa.int64()),
-                batch.column("wanted"),
-                pa.array([np.sort(s.view(np.int64)) for s in sets], pa.list_(pa.int64())),
-            ],
-            ["node", "wanted", "shingles"],
-        )
+        shingles = pa.array([np.sort(s.view(np.int64)) for s in _sets(batch)], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column("node"), shingles], ["node", "shingles"])
 
 
 def _prefix(shared: int) -> Column:
@@ -248,33 +241,50 @@ def linked_sets(sets: DataFrame) -> DataFrame:
             return roots
 
 
-def group_similar(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` written as a table with one more column: ``row_id``, which no two rows share."""
+    return write_table(docs.withColumn("row_id", F.monotonically_increasing_id()), fresh_dir(docs.sparkSession, "rows"))
 
-    Words are runs of characters other than ASCII white space, with A-Z as a-z;
-    a set holds a text's distinct runs of five words, or the whole sequence of
-    fewer. Null texts and texts without words have no set and are linked with
-    nothing. Rows with equal doc_id are documents of their own. Other columns are ignored.
+
+def group_rows(rows: DataFrame) -> DataFrame:
+    """Per row of ``rows`` (from ``numbered_rows``, with doc_id and text): what ``group_similar`` gives, row_id and group_id.
+
+    ``group_id`` is the smallest row_id of the group, and so tells groups apart that have no doc_id.
     """
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    spark = rows.sparkSession
+    docs = rows.select("row_id", "doc_id", "text")
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = _deal_hashes(docs, buckets).groupBy("bucket").applyInArrow(
-        _count_repeated, "chunk long, repeated binary, doc_ids array<long>, sizes array<long>, sets array<long>"
+        _count_repeated, "chunk long, repeated binary, row_ids array<long>, doc_ids array<long>, sizes array<long>, sets array<long>"
     )
     found = write_table(
-        counted.groupBy("chunk").applyInArrow(_of_documents, "doc_id long, n_shingles long, node long, repeated long"), fresh_dir(spark, "sets")
+        counted.groupBy("chunk").applyInArrow(_of_documents, "row_id long, doc_id long, n_shingles long, node long, repeated long"), fresh_dir(spark, "sets")
     )
-    nodes = found.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.max("repeated").alias("repeated"))
+    least = [F.min(c).alias(c) for c in ("row_id", "doc_id")]
+    nodes = found.where("n_shingles > 0").groupBy("node").agg(*least, F.max("n_shingles").alias("n"), F.max("repeated").alias("repeated"))
     # Sets of one or two shingles are only similar to equal ones.
-    hopeful = nodes.where(f"n > 2 AND 100 * repeated >= {SIMILAR} * n").select("doc_id", F.col("node").alias("wanted"))
-    sets = docs.join(hopeful, "doc_id").mapInArrow(_shingle_sets, "node long, wanted long, shingles array<long>").where("node = wanted").dropDuplicates(["node"])
+    hopeful = nodes.where(f"n > 2 AND 100 * repeated >= {SIMILAR} * n").select("row_id", "node")
+    sets = docs.join(hopeful, "row_id").select("node", "text").mapInArrow(_shingle_sets, "node long, shingles array<long>")
     sets = write_table(sets.select("node", F.size("shingles").alias("n"), "shingles"), fresh_dir(spark, "shingles"))
     roots = linked_sets(sets)
     members = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = members.join(smallest, "root").select("node", "component_id")
-    return found.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    smallest = members.groupBy("root").agg(F.min("row_id").alias("group_id"), F.min("doc_id").alias("component_id"))
+    named = members.join(smallest, "root").select("node", "group_id", "component_id")
+    return found.join(named, "node", "left").select(
+        "row_id", "doc_id", "n_shingles", F.coalesce("group_id", "row_id").alias("group_id"), F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
+def group_similar(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
+
+    Words are runs of characters other than ASCII white space, with A-Z as a-z;
+    a set holds a text's distinct runs of five words, or the whole sequence of
+    fewer. Null texts and texts without words have no set and are linked with
+    nothing. Rows with equal doc_id are documents of their own, and so are rows
+    without one; a group of only such rows has no component_id. Other columns are ignored.
+    """
+    return group_rows(numbered_rows(docs.select("doc_id", "text"))).select("doc_id", "n_shingles", "component_id")
 
 
 def grouped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
