@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerframe.plans.components import connected_members
 from ledgerframe.plans.intervals import overlapping_pairs
 from ledgerframe.plans.numbering import running_offsets
 from ledgerframe.plans.storage import checkpoint
@@ -267,44 +268,14 @@ def customer_history(stays: DataFrame) -> DataFrame:
 
 
 def co_residence_components(stays: DataFrame) -> DataFrame:
-    """Connected networks of customers linked by sharing an overlap group, across addresses.
-
-    The graph is bipartite: customers and the groups they belong to. Each
-    round lowers every customer's label (the smallest customer id reached so
-    far) to the smallest label among its groups' members, then jumps each
-    label to its own label's label, which halves the remaining distance along
-    any chain; rounds stop when no label changes. Every round is three
-    aggregations or joins over the edge table and is checkpointed so the
-    lineage stays short.
-    """
+    """Connected networks of customers linked by sharing an overlap group, across addresses."""
     assigned = assign_groups(stays)
     membership = checkpoint(
         assigned.select(
             "customer_id", F.concat_ws("\u0000", "address_id", F.col("group_seq").cast("string")).alias("grp")
         ).distinct()
     )
-    # Groups with a single customer link nobody; only the others enter the rounds.
-    linking = membership.groupBy("grp").agg(F.count(F.lit(1)).alias("__members")).where(F.col("__members") > 1)
-    edges = checkpoint(membership.join(linking.select("grp"), "grp", "left_semi"))
-    labels = checkpoint(edges.select("customer_id").distinct().withColumn("label", F.col("customer_id")))
-    while True:
-        group_label = edges.join(labels, "customer_id").groupBy("grp").agg(F.min("label").alias("glabel"))
-        spread = edges.join(group_label, "grp").groupBy("customer_id").agg(F.min("glabel").alias("label"))
-        hop = spread.select(F.col("customer_id").alias("label"), F.col("label").alias("hop"))
-        jumped = spread.join(hop, "label", "left").select(
-            "customer_id", F.least("label", F.coalesce("hop", "label")).alias("label")
-        )
-        updated = checkpoint(
-            labels.alias("o").join(jumped.alias("n"), "customer_id").select(
-                "customer_id",
-                F.least("o.label", "n.label").alias("label"),
-                (F.col("n.label") < F.col("o.label")).alias("changed"),
-            )
-        )
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("customer_id", "label")
-        if changed == 0:
-            break
+    labels = connected_members(membership, "customer_id", "grp")
     everyone = membership.select("customer_id").distinct()
     final = everyone.join(labels, "customer_id", "left").select(
         "customer_id", F.coalesce("label", "customer_id").alias("label")
@@ -313,3 +284,41 @@ def co_residence_components(stays: DataFrame) -> DataFrame:
     return final.join(sizes, "label").select(
         "customer_id", F.col("label").alias("component_id"), "component_size"
     )
+
+
+def peak_residents(stays: DataFrame) -> DataFrame:
+    """Per address, the largest number of different customers present on one day, when, and who on the first such day.
+
+    Overlapping stays of one customer at an address are merged first, so that the
+    customer counts once a day. Arrivals and departures are then summed per day
+    and counted through in order, over one row for each day on which something changes.
+    """
+    by_start = Window.partitionBy("address_id", "customer_id").orderBy("from_date", "to_date")
+    latest = F.max("to_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opened = _proper_stays(stays).withColumn("opens", (latest.isNull() | (F.col("from_date") > latest)).cast("int"))
+    presence = checkpoint(
+        opened.withColumn("part", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("address_id", "customer_id", "part")
+        .agg(F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date"))
+    )
+    changes = presence.select(
+        "address_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("from_date").cast("long").alias("day"), F.lit(1).alias("change")),
+                F.struct((F.col("to_date").cast("long") + 1).alias("day"), F.lit(-1).alias("change")),
+            )
+        ).alias("c"),
+    )
+    in_order = Window.partitionBy("address_id").orderBy("day")
+    counted = changes.groupBy("address_id", "c.day").agg(F.sum("c.change").alias("change")).select(
+        "address_id", "day", F.sum("change").over(in_order).alias("residents"), (F.lead("day").over(in_order) - F.col("day")).alias("days")
+    )
+    levels = counted.groupBy("address_id", "residents").agg(F.min("day").alias("day"), F.sum("days").alias("days"))
+    peaks = levels.groupBy("address_id").agg(F.max(F.struct("residents", "day", "days")).alias("p")).select(
+        "address_id", F.col("p.residents").alias("peak_residents"), F.col("p.day").cast("int").alias("first_peak_day"), F.col("p.days").alias("peak_days")
+    )
+    there = presence.join(peaks, "address_id").where(F.col("first_peak_day").between(F.col("from_date"), F.col("to_date")))
+    return there.groupBy("address_id", "peak_residents", "first_peak_day", "peak_days").agg(
+        F.sort_array(F.collect_list("customer_id")).alias("customer_ids")
+    ).select("address_id", "peak_residents", "first_peak_day", "peak_days", "customer_ids")

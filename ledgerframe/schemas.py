@@ -47,6 +47,24 @@ FEED_LINE = T.StructType(
     ]
 )
 
+PERSON_RECORD = T.StructType(
+    [
+        T.StructField("record_id", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("forename", T.StringType()),
+        T.StructField("surname", T.StringType()),
+        T.StructField("birth_date", T.DateType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("phone", T.StringType()),
+        T.StructField("updated_at", T.TimestampNTZType()),
+    ]
+)
+
+WATCHLIST_ENTRY = T.StructType(
+    [T.StructField("entry_id", T.StringType()), T.StructField("names", T.ArrayType(T.StringType()))]
+)
+
 DAY_ACCOUNT_STATS = T.StructType(
     [
         T.StructField("transaction_day", T.IntegerType()),
@@ -76,4 +94,6 @@ TABLES = {
     "account_master": ACCOUNT,
     "occupancy": STAY,
     "txn_feed_lines": FEED_LINE,
+    "person_records": PERSON_RECORD,
+    "watchlist": WATCHLIST_ENTRY,
 }
