@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -19,10 +20,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerframe.llm.encoding import PartCache
-
 # How the vocabulary's texts were split before its merges were counted.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+ASCII_SPLIT_PATTERN = r""" ?[A-Za-z]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 NONE = np.int32(np.iinfo(np.int32).max)
 # Longer pieces are merged one by one with a heap: a matrix would need as many rounds as they have bytes.
 MATRIX_BYTES = 512
@@ -147,35 +147,27 @@ class Vocabulary:
 
 
 class TextEncoder:
-    """Encodes whole texts; pieces and parts of texts met before are looked up."""
+    """Encodes whole texts; pieces met before are looked up."""
 
-    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, limit: int = 300_000):
+    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, limit: int = 600_000):
         self.vocabulary, self.limit = vocabulary, limit
         self.split = regex.compile(pattern).findall
+        # The same pieces of texts that are all ASCII, found in half the time.
+        self.split_ascii = re.compile(ASCII_SPLIT_PATTERN).findall if pattern == SPLIT_PATTERN else self.split
         self.pieces: dict[str, bytes] = {}
-        self.parts = PartCache(self._join, limit)
 
     def _learn(self, pieces: set[str]) -> None:
-        new = {p.encode(): p for p in pieces - self.pieces.keys()}
+        new = {p.encode(): p for p in pieces}
         for piece, ids in self.vocabulary.encode_pieces(new):
             self.pieces[new[piece]] = ids.astype("<u4").tobytes()
 
-    def _join(self, text: str) -> bytes:
-        pieces = self.split(text)
-        try:
-            return b"".join(map(self.pieces.__getitem__, pieces))
-        except KeyError:
-            self._learn(set(pieces))
-            return b"".join(map(self.pieces.__getitem__, pieces))
-
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
+        """The ids of each text. All pieces that are new are merged together, so that matrices have many rows."""
         if len(self.pieces) > self.limit:
             self.pieces.clear()
-        split = [text.split(" ") for text in texts]
-        new = set(chain.from_iterable(split)) - self.parts.keys() - self.parts.old.keys()
-        self._learn(set(chain.from_iterable(self.split(f" {part}") for part in new)).union(*(self.split(s[0]) for s in split)))
-        return [np.frombuffer(self.parts.ids_of(text), "<u4") for text in texts]
+        split = [self.split_ascii(text) if text.isascii() else self.split(text) for text in texts]
+        self._learn(set(chain.from_iterable(split)) - self.pieces.keys())
+        return [np.frombuffer(b"".join(map(self.pieces.__getitem__, own)), "<u4") for own in split]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""

@@ -96,12 +96,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     ranked = pieces.select("size", "part", "place").join(before, ["size", "part"])
     ranked = ranked.select("part", "size", "place", (F.col("before") + F.col("place")).alias("rank"))
     seated = ranked.mapInArrow(take_seats, "part int, size int, place long, sequence_id long")
+    # Offsets are worked out on narrow rows, so that the ids move once, in the last join.
+    key = ["part", "size", "place"]
     ahead = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "part", "place").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        pieces.join(seated, ["part", "size", "place"])
-        .withColumn("offset", F.coalesce(F.sum("length").over(ahead), F.lit(0)))
-        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
-    )
+    offset = F.coalesce(F.sum("length").over(ahead), F.lit(0)).alias("offset")
+    placed = pieces.select(*key, "length").join(seated, key).select(*key, "sequence_id", offset)
+    return pieces.join(placed, key).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
