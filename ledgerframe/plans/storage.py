@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,3 +55,22 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 def write_nested_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table with array and struct columns; Parquet keeps the nesting."""
     return write_table(df, path)
+
+
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed_after_use(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark removes each query's shuffle files as soon as the query has ended.
+
+    For jobs of many steps that hand on written tables or checkpoints: the
+    files of finished steps would otherwise fill the executors' disks until the
+    driver happens to collect garbage.
+    """
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)
