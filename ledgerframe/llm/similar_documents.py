@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.hashing import mix, shingle_hashes
-from ledgerframe.plans.storage import checkpoint, fresh_dir, write_table
+from ledgerframe.plans.storage import checkpoint, fresh_dir, shuffles_removed_after_use, write_table
 
 # Two sets link when 100 * |intersection| >= SIMILAR * |union|.
 SIMILAR = 75
@@ -251,6 +251,18 @@ def group_rows(rows: DataFrame) -> DataFrame:
 
     ``group_id`` is the smallest row_id of the group, and so tells groups apart that have no doc_id.
     """
+    with shuffles_removed_after_use(rows.sparkSession):
+        found, nodes, roots = _found_groups(rows)
+    members = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = members.groupBy("root").agg(F.min("row_id").alias("group_id"), F.min("doc_id").alias("component_id"))
+    named = members.join(smallest, "root").select("node", "group_id", "component_id")
+    return found.join(named, "node", "left").select(
+        "row_id", "doc_id", "n_shingles", F.coalesce("group_id", "row_id").alias("group_id"), F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
+def _found_groups(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's set; each distinct set that isn't empty, with its smallest ids; and the root of each that is linked."""
     spark = rows.sparkSession
     docs = rows.select("row_id", "doc_id", "text")
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -266,13 +278,7 @@ def group_rows(rows: DataFrame) -> DataFrame:
     hopeful = nodes.where(f"n > 2 AND 100 * repeated >= {SIMILAR} * n").select("row_id", "node")
     sets = docs.join(hopeful, "row_id").select("node", "text").mapInArrow(_shingle_sets, "node long, shingles array<long>")
     sets = write_table(sets.select("node", F.size("shingles").alias("n"), "shingles"), fresh_dir(spark, "shingles"))
-    roots = linked_sets(sets)
-    members = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = members.groupBy("root").agg(F.min("row_id").alias("group_id"), F.min("doc_id").alias("component_id"))
-    named = members.join(smallest, "root").select("node", "group_id", "component_id")
-    return found.join(named, "node", "left").select(
-        "row_id", "doc_id", "n_shingles", F.coalesce("group_id", "row_id").alias("group_id"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    return found, nodes, linked_sets(sets)
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
