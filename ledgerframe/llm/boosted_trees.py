@@ -20,6 +20,10 @@ class BoostedTrees:
     leaf: np.ndarray
     start: float
 
+    @property
+    def trained(self) -> bool:
+        return len(self.leaf) > 0
+
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of ``x``."""
         total, rows = np.full(len(x), self.start), np.arange(len(x))
@@ -32,6 +36,11 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-total))
 
 
+def no_trees() -> BoostedTrees:
+    """A model without any training row: it gives every row a probability of one half."""
+    return BoostedTrees(np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)), 0.0)
+
+
 def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 80, depth: int = 4, rate: float = 0.15, bins: int = 64, ridge: float = 5.0) -> BoostedTrees:
     """Fit trees to labels ``y`` (0 or 1); features are cut at quantiles, and splits are chosen from histograms of these bins."""
     n, width = x.shape

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerframe.llm.boosted_trees import BoostedTrees, fit_trees
+from ledgerframe.llm.boosted_trees import BoostedTrees, fit_trees, no_trees
 
 # The trees are fitted on the driver to at most this many labelled documents.
 MAX_TRAINING_ROWS = 20_000
@@ -63,6 +63,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRA
     # The sample's size is bounded, so it goes to the documents and no text is shuffled.
     found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "quality")
     table = found.mapInArrow(features, "quality double, x array<double>").toArrow()
+    if not len(table):
+        return no_trees()
     x = table["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)
     order = np.lexsort(x.T)  # the same trees, whatever order the rows come in
     return fit_trees(x[order], table["quality"].to_numpy()[order])

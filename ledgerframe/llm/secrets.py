@@ -54,23 +54,23 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
 
-    def total(sizes: Column, n: Column) -> Column:
-        return F.aggregate(F.slice(sizes, 1, n), F.lit(0), _add)
+    kind = "array<struct<start:int,end:int,value:string>>"
 
     def placed(parts: Column) -> Column:
-        def start(i: Column) -> Column:
+        def following(state: Column, m: Column) -> Column:
             # Between and before the matches stands what splitting at them leaves.
-            return total(parts["gaps"], i + 1) + total(parts["sizes"], i)
+            start = state["at"] + m["gaps"]
+            own = F.struct(start.alias("start"), (start + m["sizes"]).alias("end"), m["values"].alias("value"))
+            return F.struct(own["end"].alias("at"), F.concat(state["out"], F.array(own)).alias("out"))
 
-        return F.transform(
-            parts["values"],
-            lambda value, i: F.struct(start(i).alias("start"), (start(i) + parts["sizes"][i]).alias("end"), value.alias("value")),
-        )
+        first = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
+        matches = F.slice(F.arrays_zip(parts["gaps"], parts["sizes"], parts["values"]), 1, F.size(parts["sizes"]))
+        return F.aggregate(matches, first, following, lambda state: state["out"])
 
     parts = F.struct(
         F.transform(F.split(text, pattern, -1), F.length).alias("gaps"), F.transform(found, F.length).alias("sizes"), values.alias("values")
     )
-    return F.when(text.rlike(pattern), let(parts, placed)).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+    return F.when(text.rlike(pattern), let(parts, placed)).otherwise(F.array().cast(kind))
 
 
 def _known(text: Column, rank: int) -> Column:
