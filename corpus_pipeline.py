@@ -15,26 +15,29 @@ from ledgerframe.plans.storage import fresh_dir, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. An empty table stays empty; without labels nothing is rejected."""
     model = quality_classifier.trained_on(spark, docs, sf_dir)
-    return quality_classifier.score_documents(docs, model).where(F.col("score") >= quality_classifier.KEEP_SCORE).drop("score")
+    if not model.trained:
+        return docs
+    scored = quality_classifier.score_documents(_packed(docs), model)
+    return _unpacked(docs, scored.where(F.col("score") >= quality_classifier.KEEP_SCORE))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of similar documents keep one row with the smallest id, or one without an id if none has any."""
-    rows = similar_documents.numbered_rows(docs)
+    rows = similar_documents.numbered_rows(_packed(docs))
     first = similar_documents.group_rows(rows).where("doc_id <=> component_id").groupBy("group_id").agg(F.min("row_id").alias("row_id"))
-    return rows.join(first, "row_id", "left_semi").select(*docs.columns)
+    return _unpacked(docs, rows.join(first, "row_id", "left_semi"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand more than once in the corpus out of the texts."""
-    return _with_text(docs, repeated_windows.kept_text(repeated_windows.without_repeats(docs)))
+    return _with_new_length(_unpacked(docs, repeated_windows.kept_text(repeated_windows.without_repeats(_packed(docs)))))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark."""
-    return _with_text(docs, secrets.hide_secrets(docs))
+    return _with_new_length(_unpacked(docs, secrets.hide_secrets(_packed(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +45,20 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack_corpus(docs)
 
 
-def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The columns of ``docs`` after a change of text, with n_chars counted anew."""
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns) if "n_chars" in docs.columns else changed.select(*docs.columns)
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as one, so that their names can't clash with those of an operator."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
+
+
+def _unpacked(docs: DataFrame, changed: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows of ``_packed`` that an operator returned."""
+    return changed.select(*[F.col(c) if c in ("doc_id", "text") else F.col("others").getField(c).alias(c) for c in docs.columns])
+
+
+def _with_new_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, if there is such a column, counted anew."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
 STAGES = [

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 
 def exact_amount(amount: Column) -> Column:
-    """Amount as a decimal with up to ten places, for sums that are reported unrounded."""
-    return amount.cast("decimal(28,10)")
+    """Amount as a decimal with up to 18 places, for sums that are reported unrounded.
+
+    Amounts and their sums must stay below 10**20; larger ones raise an error.
+    """
+    return amount.cast("decimal(38,18)")
 
 
 def to_units(amount: Column, scale: int = 2) -> Column:

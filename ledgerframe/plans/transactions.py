@@ -320,8 +320,9 @@ def trailing_stats_deduped_query(spark: SparkSession, data_dir: str) -> DataFram
 
 def trailing_stats_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the log's daily loads in order to a fresh statistics table and return its final state."""
-    from ledgerframe.streaming.incremental import apply_daily_loads, read_incremental_stats
+    from ledgerframe.streaming.incremental import apply_daily_loads, compact_loads, read_incremental_stats
 
     table_dir = fresh_dir(spark, "trailing_stats_incremental")
     apply_daily_loads(spark, _txn(spark, data_dir), table_dir)
+    compact_loads(spark, table_dir)
     return read_incremental_stats(spark, table_dir)

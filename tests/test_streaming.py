@@ -132,6 +132,9 @@ def test_watermark_drops_rows_after_the_day_closes(spark, tmp_path):
     # Days 1 and 2 close before the third arrival's last row, day 20 after the last arrival.
     assert shown[:2] == [{}, {}] and shown[2] == {1: (2, 5.0), 2: (1, 2.0)}
     assert shown[3].items() >= shown[2].items() and 20 not in shown[3]
+    # The end of the log closes the days still open, that of the last arrival among them.
+    ended = {r["transaction_day"]: (r["txn_count"], r["total_amount"]) for r in log.read_watermark_totals(spark, sink, late, log_ended=True).collect()}
+    assert ended == {**shown[3], 20: (1, 1.0)}
     assert {r["transaction_day"]: r["late_rows"] for r in log.read_late_counts(spark, late_counts).collect()} == {1: 1, 2: 1}
 
 
