@@ -39,6 +39,8 @@ HASHES_AT_ONCE = 1 << 23
 HUBS = 64
 # Shingles of a set that look for a first partner.
 LEAST_SHINGLES = 8
+# How often each set then looks for a partner in another group, before all are compared that may still be similar.
+TURNS = 3
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -204,6 +206,19 @@ def merge(roots: DataFrame | None, links: DataFrame) -> DataFrame:
         roots = checkpoint(joined)
 
 
+def _closest_of_others(least: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """For each node a partner (a, b) of another group, among two for each of its keys the one that shares most of them.
+
+    Of each key's groups two are drawn by a hash that changes with ``turn``, so a node of either meets the other one.
+    """
+    placed = least.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    drawn = F.struct(F.xxhash64("root", F.lit(turn)), F.xxhash64("node", F.lit(turn)), F.col("root").alias("hub_root"), F.col("node").alias("hub"), F.col("n").alias("hub_n"))
+    hubs = placed.groupBy("key").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where("low.hub_root <> high.hub_root")
+    met = placed.join(hubs, "key").select("node", "n", F.when(F.col("low.hub_root") == F.col("root"), F.col("high")).otherwise(F.col("low")).alias("h"))
+    sized = met.where(F.least("n", "h.hub_n") * 100 >= F.greatest("n", "h.hub_n") * SIMILAR)
+    return sized.groupBy("node", "h.hub").count().groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
+
+
 def linked_sets(sets: DataFrame) -> DataFrame:
     """node and root for each of ``sets`` (node, n, shingles) that is linked with a smaller one, directly or through others."""
     sized = F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * SIMILAR
@@ -216,6 +231,8 @@ def linked_sets(sets: DataFrame) -> DataFrame:
     shared = least.join(hubs, "key").where("node <> hub").where(sized).groupBy("node", "hub").count()
     closest = shared.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
     roots = merge(None, similar_pairs(closest, sets))
+    for turn in range(TURNS):
+        roots = merge(roots, similar_pairs(_closest_of_others(least, roots, turn), sets))
 
     keyed, first, share = with_keys(sets), True, 4
     while True:
