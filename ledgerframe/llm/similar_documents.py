@@ -39,8 +39,8 @@ HASHES_AT_ONCE = 1 << 23
 HUBS = 64
 # Shingles of a set that look for a first partner.
 LEAST_SHINGLES = 8
-# How often each set then looks for a partner in another group, before all are compared that may still be similar.
-TURNS = 3
+# How often each set then looks for a partner in another group, before all are compared that may still be similar; each turn costs a pass over the sets.
+TURNS = 1
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
