@@ -20,7 +20,7 @@ from ledgerframe.plans.broadcast import bounded_broadcast
 from ledgerframe.streaming.sinks import append_batch, read_appended, read_latest_groups
 
 # Partitions of the stay store. A store keeps the number that it was begun with.
-STORE_PARTS = 256
+STORE_PARTS = 16
 _PART = "part"
 
 GROUPS = T.StructType(
