@@ -29,6 +29,8 @@ ORDER, POSTED, PROBED = 24, 8, 24
 RERANKED, LEAST_RERANKED = 0.5, 256
 # Files are split into shares of about so many vectors, and their queries into shares of as many queries.
 SHARE_ROWS = 20_000
+# By how much a cosine may differ between two orders of summing it.
+ROUNDING = 1e-9
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, kind: type = np.float64) -> np.ndarray:
@@ -75,9 +77,10 @@ def search_file(table: pa.Table, n_pivots: int, k: int) -> pa.Table:
             near = np.arange(len(held))
             if len(near) > reranked:
                 footrule = np.abs(place[:, own] - np.arange(length, dtype=np.int16)).sum(1)
-                near = np.argpartition(footrule, reranked)[:reranked]
+                near = np.flatnonzero(footrule <= np.partition(footrule, reranked)[reranked])
             score = vectors[near] @ vector / (norms[near] * np.linalg.norm(vector))
-            best = near[np.argsort(-score, kind="stable")[: 4 * k]]
+            # All that may tie with the k-th once rounding is the same for all.
+            best = near[score >= np.partition(score, -k)[-k] - ROUNDING] if len(near) > k else near
             exact = (vectors[best] * vector).sum(1) / (norms[best] * np.sqrt((vector * vector).sum()))
             found = sorted((-s, i) for s, b in zip(exact.tolist(), best.tolist(), strict=True) for i in ids[b])[:k]
             out["query"].append(np.full(len(found), query))

@@ -2,9 +2,10 @@
 
 Each file is one shard that can be read alone. Little-endian throughout:
 
-- eight 64-bit integers: the magic number, the bits of an id, the ids of a
-  block, the shard's number, and the counts of documents, ids, blocks and packed bytes;
-- ``doc_ids`` (int64) and ``ends`` (uint64): each document's id, and the ids up to its end;
+- nine 64-bit integers: the magic number, the bits of an id, the ids of a
+  block, the shard's number, and the counts of documents, ids, blocks, packed
+  bytes and documents without a doc_id, which stand first;
+- ``doc_ids`` (int64, 0 where there is none) and ``ends`` (uint64): each document's id, and the ids up to its end;
 - ``offsets`` (uint64): the byte where each block begins in the packed part;
 - the packed part: blocks of ids, each id in just the bits that the
   vocabulary needs, lowest bit first, each block filled up to a whole byte.
@@ -29,7 +30,8 @@ from ledgerframe.llm.encoding import encode_batches
 from ledgerframe.plans.numbering import running_offsets
 from ledgerframe.plans.storage import checkpoint, fresh_dir
 
-MAGIC = 0x5344495044454B50
+MAGIC = 0x5344495044454B51
+HEAD_BYTES = 72
 BLOCK_IDS = 8192
 # A shard is closed once it holds this many ids: 8 MB at 16 bits.
 SHARD_IDS = 1 << 22
@@ -51,14 +53,14 @@ def unpack_bits(data: np.ndarray, n: int, bits: int) -> np.ndarray:
     return (single.astype(np.uint32) << np.arange(bits, dtype=np.uint32)).sum(1, dtype=np.uint32)
 
 
-def build_shard(number: int, doc_ids: list[int], ids: list[np.ndarray], bits: int) -> bytes:
-    """One file's bytes for the documents and their ids."""
+def build_shard(number: int, doc_ids: list[int | None], ids: list[np.ndarray], bits: int) -> bytes:
+    """One file's bytes for the documents and their ids; documents without a doc_id come first."""
     flat = np.concatenate(ids)
     blocks = [pack_bits(flat[i : i + BLOCK_IDS], bits) for i in range(0, len(flat), BLOCK_IDS)]
     sizes = np.array([len(b) for b in blocks], "<u8")
     ends = np.cumsum([len(x) for x in ids]).astype("<u8")
-    head = np.array([MAGIC, bits, BLOCK_IDS, number, len(doc_ids), len(flat), len(blocks), sizes.sum()], "<i8")
-    return b"".join([head.tobytes(), np.array(doc_ids, "<i8").tobytes(), ends.tobytes(), (np.cumsum(sizes) - sizes).astype("<u8").tobytes(), *blocks])
+    head = np.array([MAGIC, bits, BLOCK_IDS, number, len(doc_ids), len(flat), len(blocks), sizes.sum(), doc_ids.count(None)], "<i8")
+    return b"".join([head.tobytes(), np.array([d or 0 for d in doc_ids], "<i8").tobytes(), ends.tobytes(), (np.cumsum(sizes) - sizes).astype("<u8").tobytes(), *blocks])
 
 
 class Shard:
@@ -66,11 +68,11 @@ class Shard:
 
     def __init__(self, data):
         raw = np.frombuffer(data, np.uint8)
-        magic, self.bits, self.block_ids, self.number, docs, self.n_ids, blocks, size = raw[:64].view("<i8").tolist()
+        magic, self.bits, self.block_ids, self.number, docs, self.n_ids, blocks, size, self.unnamed = raw[:HEAD_BYTES].view("<i8").tolist()
         if magic != MAGIC:
             raise ValueError("not a file of packed token ids")
-        ends, offsets, packed = 64 + 8 * docs, 64 + 16 * docs, 64 + 16 * docs + 8 * blocks
-        self.doc_ids = raw[64:ends].view("<i8")
+        ends, offsets, packed = HEAD_BYTES + 8 * docs, HEAD_BYTES + 16 * docs, HEAD_BYTES + 16 * docs + 8 * blocks
+        self.doc_ids = raw[HEAD_BYTES:ends].view("<i8")
         self.ends = raw[ends:offsets].view("<u8").astype(np.int64)
         self.starts = np.append(0, self.ends)[:-1]
         self.offsets = raw[offsets:packed].view("<u8").astype(np.int64)
@@ -91,8 +93,8 @@ def write_packed_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
     """Encode every text of ``docs`` (doc_id, text) and write the shards under ``path`` in ascending doc_id order.
 
     A null text counts as empty; each document ends with ``end_id``. Rows that
-    repeat a doc_id are each written; rows without one are left out, since
-    nothing could find them again. Other columns are ignored. An empty table gives no shard.
+    repeat a doc_id are each written; rows without one come before all others.
+    Other columns are ignored. An empty table gives no shard.
     """
     bits = max(1, (vocabulary - 1).bit_length())
 
@@ -113,7 +115,9 @@ def write_packed_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
         if doc_ids:
             yield close()
 
-    ordered = docs.select("doc_id", "text").where("doc_id IS NOT NULL").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # The row's number lets a doc_id that many rows repeat fill several tasks.
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    ordered = numbered.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row").select("doc_id", "text")
     # The text writer puts a string's bytes into the file as they are.
     rows = ordered.mapInArrow(shards, "shard binary").select(F.col("shard").cast("string"))
     rows.write.option("maxRecordsPerFile", 1).text(path)
@@ -131,7 +135,7 @@ def read_packed_ids(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.full(len(sums), shard.number)),
-                        pa.array(shard.doc_ids),
+                        pa.array(shard.doc_ids, mask=np.arange(len(sums)) < shard.unnamed),
                         pa.array(shard.starts),
                         pa.array(shard.ends - shard.starts),
                         pa.array(sums, pa.int64()),
