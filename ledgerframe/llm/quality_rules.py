@@ -7,10 +7,15 @@ which the exact binomial bound still shows that at most the allowed share of
 good documents lies beyond it. The error budget is divided among all strata
 and rules (Bonferroni); trying cut-offs in a fixed order and stopping at the
 first failure needs no further correction.
+
+A stratum is a language. Languages with too few good labels for any proof are
+judged together as one stratum, so that the rules take effect there too.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +32,8 @@ SIGNALS = {
 # Cut-offs tried for each signal run from 1 down to 0 in so many steps.
 STEPS = 100
 LANGUAGES = ("de", "en", "es", "fr")
+POOLED = "other"
+TESTS = (len(LANGUAGES) + 1) * len(SIGNALS)
 SYMBOLS = "#*$%&|<>"
 
 
@@ -63,7 +70,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
     )
     return docs.select(
         "doc_id",
-        F.when(F.col("lang").isin(*LANGUAGES), F.col("lang")).otherwise("other").alias("stratum"),
+        F.when(F.col("lang").isin(*LANGUAGES), F.col("lang")).otherwise(POOLED).alias("stratum"),
         F.length(F.translate(text, WORD_GAP, "")).cast("long").alias("word_chars"),
         count_of(text, SYMBOLS).cast("long").alias("n_symbols"),
         count_of(text, "!").cast("long").alias("n_exclamations"),
@@ -105,13 +112,23 @@ def binomial_tail(rejected: Column, n: Column, risk: float) -> Column:
     return F.when(k >= n * risk, 1.0).otherwise(F.exp(top) * total)
 
 
+def least_labels(risk: float, error: float) -> int:
+    """How many good documents prove a cut-off that rejects none of them: 1,196 for the usual risk and error."""
+    return math.ceil(math.log(error / TESTS) / math.log1p(-risk / len(SIGNALS)))
+
+
+def pool_small_strata(signals: DataFrame, good: DataFrame, least: int) -> DataFrame:
+    """``signals`` with every stratum that has fewer than ``least`` rows in ``good`` made part of the pooled one."""
+    large = [r.stratum for r in good.groupBy("stratum").count().where(F.col("count") >= least).collect()]  # at most one row for each language
+    return signals.withColumn("stratum", F.when(F.col("stratum").isin(large), F.col("stratum")).otherwise(POOLED))
+
+
 def certified_cutoffs(labelled: DataFrame, risk: float, error: float) -> DataFrame:
     """Per stratum and signal the strictest cut-off that surely rejects at most its share of ``risk`` of good documents.
 
     ``labelled`` holds the good documents' signals. A stratum with too few of
     them for any proof gets no row, and nothing is rejected there.
     """
-    tests = (len(LANGUAGES) + 1) * len(SIGNALS)
     own_risk = risk / len(SIGNALS)
     # A document at step s is beyond every cut-off below s / STEPS.
     steps = F.explode(F.array(*(F.struct(F.lit(name).alias("signal"), F.least(F.ceil(F.expr(rule) * STEPS), F.lit(STEPS)).alias("step")) for name, rule in SIGNALS.items())))
@@ -119,7 +136,7 @@ def certified_cutoffs(labelled: DataFrame, risk: float, error: float) -> DataFra
     held = counts.groupBy("stratum", "signal").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("step", "n"))).alias("at"))
     tried = held.select("stratum", "signal", "n", "at", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))).alias("cut"))
     beyond = F.aggregate(F.sequence(F.col("cut") + 1, F.lit(STEPS)), F.lit(0).cast("long"), lambda x, s: x + F.coalesce(F.element_at("at", s.cast("long")), F.lit(0)))
-    passed = tried.withColumn("passes", binomial_tail(beyond, F.col("n").cast("double"), own_risk) <= error / tests)
+    passed = tried.withColumn("passes", binomial_tail(beyond, F.col("n").cast("double"), own_risk) <= error / TESTS)
     stricter = Window.partitionBy("stratum", "signal").orderBy(F.desc("cut"))
     passed = passed.withColumn("passes", F.min("passes").over(stricter)).where("passes")
     return passed.groupBy("stratum", "signal").agg((F.min("cut") / STEPS).alias("cutoff"))
@@ -130,13 +147,17 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, risk: float = 0.02,
 
     ``labels`` (doc_id, quality) marks good documents with 1. With probability
     ``1 - error``, the further rules reject at most the share ``risk`` of good
-    documents in every stratum at once. Null or empty texts fail the base
-    rules. Without labels only the base rules decide. Other columns are ignored.
+    documents in every stratum at once. Strata are languages with at least
+    ``least_labels`` good documents, and all others together; if those have fewer
+    too, only the base rules decide there. Null or empty texts fail the base
+    rules. Other columns are ignored.
     """
     signals = checkpoint(text_signals(docs))
     good = labels.where("quality = 1").select("doc_id").distinct()
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    cutoffs = certified_cutoffs(signals.where(~base_failed).join(good, "doc_id", "left_semi"), risk, error)
+    labelled = checkpoint(signals.where(~base_failed).join(good, "doc_id", "left_semi"))
+    signals, labelled = (pool_small_strata(rows, labelled, least_labels(risk, error)) for rows in (signals, labelled))
+    cutoffs = certified_cutoffs(labelled, risk, error)
     by_stratum = cutoffs.groupBy("stratum").pivot("signal", list(SIGNALS)).agg(F.first("cutoff"))
     beyond = F.lit(False)
     for name, rule in SIGNALS.items():
