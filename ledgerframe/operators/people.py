@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.names import digits, folded, full_name
 from ledgerframe.plans.broadcast import bounded_broadcast
 from ledgerframe.plans.components import connected_members
-from ledgerframe.plans.storage import checkpoint
+from ledgerframe.plans.storage import checkpoint, fresh_dir, shuffles_removed_after_use, write_table
 
 # An email or phone number in more records than this is a placeholder, not a person's own.
 MAX_SHARED_CONTACT = 100
@@ -76,24 +76,22 @@ def listed_names(watchlist: DataFrame) -> DataFrame:
     return names.where("listed_name IS NOT NULL").distinct()
 
 
-def _dyadic_days(stays: DataFrame) -> DataFrame:
-    """``stays`` with ``own`` and ``near``: spans of 2**k days, counted from day 0, by which overlaps are found.
+def _spans_of_days(longest: int) -> tuple[str, str]:
+    """Expressions for two lists of spans of 2**k days, counted from day 0, of a stay of at most ``longest`` days.
 
-    ``own`` are the fewest such spans that make up the stay, ``near`` those and all
-    larger spans around them. Two stays share a day exactly if an own span of one
-    is near the other. Each list has a few spans for each doubling of the stay's length.
+    The first are the fewest spans that make up the stay, the second all spans
+    around its first day. Two stays share a day exactly if one begins within the
+    other, that is, if a span of the first list of one is in the second of the other.
     """
-    longest = stays.agg(F.max(F.col("to_date").cast("long") - F.col("from_date"))).first()[0] or 0
-    top = (longest + 1).bit_length()
+    top = longest.bit_length()
     # Level by level, a span stands out at either end where the next larger one would begin before or end after the stay.
     span = "named_struct('level', k, 'place', {place})"
     low, high = "-shiftright(-CAST(from_date AS BIGINT), k)", "shiftright(CAST(to_date AS BIGINT) + 1, k)"
-    own = f"""filter(flatten(transform(sequence(0, {top}), k -> array(
+    days = f"""filter(flatten(transform(sequence(0, {top}), k -> array(
         IF({low} < {high} AND ({low} & 1) = 1, {span.format(place=low)}, NULL),
         IF({low} < {high} AND ({high} & 1) = 1, {span.format(place=f"{high} - 1")}, NULL)))), s -> s IS NOT NULL)"""
-    near = f"""array_distinct(flatten(transform(own, s -> transform(sequence(s.level, {top}), k ->
-        named_struct('level', k, 'place', shiftright(s.place, k - s.level))))))"""
-    return stays.withColumn("own", F.expr(own)).withColumn("near", F.expr(near))
+    start = f"transform(sequence(0, {top}), k -> {span.format(place='shiftright(CAST(from_date AS BIGINT), k)')})"
+    return days, start
 
 
 def watchlist_exposure(customers: DataFrame, watchlist: DataFrame, accounts: DataFrame, stays: DataFrame) -> DataFrame:
@@ -102,30 +100,44 @@ def watchlist_exposure(customers: DataFrame, watchlist: DataFrame, accounts: Dat
     Customers are linked by a common account, or by stays at one address that share
     a day. Links are never listed as pairs: a customer reached in one step leaves the
     id of its nearest listed customer at its accounts and spans of days, where
-    others find the smallest one. The number of steps is that of the longest chain.
+    others find the smallest one. Only stays are stored; their spans are listed anew in
+    each step, for the customers just reached and for those still to be reached at
+    the same addresses. The number of steps is that of the longest chain.
     """
+    spark = customers.sparkSession
     names = listed_names(watchlist).select(F.col("listed_name").alias("name")).distinct()
     named = customers.select("customer_id", full_name(F.col("forename"), F.col("surname")).alias("name"))
     owned = accounts.where("customer_id IS NOT NULL AND account_id IS NOT NULL").select(
-        "customer_id", F.col("account_id").alias("at"), F.lit("account").alias("kind"), F.lit(0).alias("level"), F.lit(0).cast("long").alias("place")
+        "customer_id", F.lit("account").alias("kind"), F.col("account_id").alias("at"), F.lit(None).cast("int").alias("from_date"), F.lit(None).cast("int").alias("to_date")
     )
-    spans = checkpoint(_dyadic_days(stays.where("to_date >= from_date").select("customer_id", "address_id", "from_date", "to_date").distinct()))
-
-    def posts(list_of: str, kind: str) -> DataFrame:
-        return spans.select("customer_id", F.col("address_id").alias("at"), F.lit(kind).alias("kind"), F.explode(list_of).alias("s")).select("customer_id", "at", "kind", "s.*")
-
-    point = ["at", "kind", "level", "place"]
-    leaves = checkpoint(owned.union(posts("own", "own")).union(posts("near", "near")).distinct())
-    finds = checkpoint(owned.union(posts("near", "own")).union(posts("own", "near")).distinct())
-    newest = checkpoint(named.join(names, "name", "left_semi").select("customer_id").distinct().select("customer_id", F.lit(0).alias("steps"), F.col("customer_id").alias("nearest_listed")))
-    reached = newest
-    steps = 0
-    while not newest.isEmpty():
-        steps += 1
-        left = newest.join(leaves, "customer_id").groupBy(*point).agg(F.min("nearest_listed").alias("nearest_listed"))
-        found = finds.join(left, point).groupBy("customer_id").agg(F.min("nearest_listed").alias("nearest_listed"))
-        newest = checkpoint(found.join(reached, "customer_id", "left_anti").select("customer_id", F.lit(steps).alias("steps"), "nearest_listed"))
-        reached = reached.union(newest)
+    lived = stays.where("to_date >= from_date AND customer_id IS NOT NULL AND address_id IS NOT NULL").select(
+        "customer_id", F.lit("address").alias("kind"), F.col("address_id").alias("at"), "from_date", "to_date"
+    )
+    with shuffles_removed_after_use(spark):
+        ties = write_table(owned.union(lived).distinct(), fresh_dir(spark, "watchlist_ties"))
+        longest = ties.agg(F.max(F.col("to_date").cast("long") - F.col("from_date") + 1)).first()[0] or 1
+        days, start = _spans_of_days(longest)
+
+        def points(of: DataFrame, days_as: str, start_as: str, *keep: str) -> DataFrame:
+            """A row for each place where the customers of ``of`` can be found: an account, or a span at an address."""
+            whole = "array(named_struct('part', 'account', 'level', 0, 'place', 0L))"
+            spans = f"""concat(transform({days}, s -> named_struct('part', '{days_as}', 'level', s.level, 'place', s.place)),
+                transform({start}, s -> named_struct('part', '{start_as}', 'level', s.level, 'place', s.place)))"""
+            return of.select(*keep, "at", F.explode(F.expr(f"IF(kind = 'account', {whole}, {spans})")).alias("p")).select(*keep, "at", "p.*")
+
+        point = ["at", "part", "level", "place"]
+        listed = named.join(names, "name", "left_semi").select("customer_id").distinct()
+        newest = checkpoint(listed.select("customer_id", F.lit(0).alias("steps"), F.col("customer_id").alias("nearest_listed")))
+        reached = newest
+        steps = 0
+        while not newest.isEmpty():
+            steps += 1
+            from_here = ties.join(newest, "customer_id")
+            left = points(from_here, "days", "start", "nearest_listed").groupBy(*point).agg(F.min("nearest_listed").alias("nearest_listed"))
+            near = ties.join(from_here.select("kind", "at").distinct(), ["kind", "at"], "left_semi").join(reached, "customer_id", "left_anti")
+            found = points(near, "start", "days", "customer_id").join(left, point).groupBy("customer_id").agg(F.min("nearest_listed").alias("nearest_listed"))
+            newest = checkpoint(found.select("customer_id", F.lit(steps).alias("steps"), "nearest_listed"))
+            reached = reached.union(newest)
     return reached
 
 
