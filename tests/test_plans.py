@@ -44,6 +44,22 @@ def test_trailing_stats_shuffles_twice_after_partial_aggregation(spark, sf001):
     assert text.count("partial_") >= 2
 
 
+WINDOW_QUERIES = [
+    transactions.trailing_stats_query,
+]
+
+
+@pytest.mark.parametrize("fn", WINDOW_QUERIES, ids=lambda f: f.__name__)
+def test_copies_to_report_days_are_not_held_before_their_shuffle(spark, sf001, fn):
+    lines = plan(fn(spark, sf001)).splitlines()
+    copied = [i for i, line in enumerate(lines) if "Generate explode" in line]
+    assert copied
+    for i in copied:
+        while "Exchange" not in lines[i]:
+            assert "HashAggregate" not in lines[i]
+            i -= 1
+
+
 def test_observed_days_are_broadcast(spark, sf001):
     text = plan(transactions.window_max_avg_query(spark, sf001))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
