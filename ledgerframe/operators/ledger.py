@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.money import exact_amount
 from ledgerframe.functions.predicates import TOTAL_CATEGORIES, category_is
 from ledgerframe.operators.quality import DAY_ONE, latest_versions
-from ledgerframe.operators.trailing import FIRST_DAY, LAST_DAY, WIDTH, usable
+from ledgerframe.operators.trailing import FIRST_DAY, LAST_DAY, WIDTH, gathered, usable
 from ledgerframe.plans.numbering import running_in_groups
 from ledgerframe.plans.skew import join_with_hot_keys
 
@@ -96,7 +96,8 @@ def restated_reports(txn: DataFrame, width: int = WIDTH, first_day: int = FIRST_
     )
     copies = daily.withColumn("after", F.explode(F.sequence(F.lit(1), F.lit(width)))).withColumn("report_day", F.col("transaction_day") + F.col("after"))
     late = F.col("delay") >= F.col("after")
-    windows = copies.where(F.col("report_day").between(first_day, last_day)).groupBy("report_day", "account_id").agg(
+    copies = gathered(copies.where(F.col("report_day").between(first_day, last_day)), "report_day", "account_id")
+    windows = copies.groupBy("report_day", "account_id").agg(
         F.coalesce(F.sum(F.when(~late, F.col("n"))), F.lit(0)).alias("published_count"),
         F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late_count"),
         F.max(F.when(~late, F.col("largest"))).alias("published_max"),

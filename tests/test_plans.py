@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerframe.plans import audits, customers, feeds, occupancy, transactions
+from ledgerframe.plans import audits, customers, feeds, ledger, occupancy, transactions
 from ledgerframe.operators import trailing
 from ledgerframe.sources.tables import read_txn_log
 
@@ -47,6 +47,7 @@ def test_trailing_stats_shuffles_twice_after_partial_aggregation(spark, sf001):
 WINDOW_QUERIES = [
     transactions.trailing_stats_query,
     transactions.customer_trailing_totals_query,
+    ledger.report_restatement_job,
 ]
 
 
