@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.money import exact_amount, half_up_mean_units, to_units, units_to_double
 from ledgerframe.functions.predicates import STANDARD_CATEGORIES, TOTAL_CATEGORIES, category_is
-from ledgerframe.operators.trailing import WIDTH, daily_units, report_days_of, usable
+from ledgerframe.operators.trailing import WIDTH, daily_units, gathered, report_days_of, usable
 from ledgerframe.plans.broadcast import bounded_broadcast
 from ledgerframe.plans.storage import checkpoint
 
@@ -124,7 +124,7 @@ def windows_from_daily(
     copies = daily.select(
         report_days_of(F.col("transaction_day"), width).alias("report_day"), *keep
     ).join(days.withColumnRenamed("transaction_day", "report_day"), "report_day", "left_semi")
-    windows = copies.groupBy("report_day", "account_id").agg(
+    windows = gathered(copies, "report_day", "account_id").groupBy("report_day", "account_id").agg(
         F.max("max_amount").alias("max_amount"),
         F.sum("n").alias("n"),
         F.sum("units").alias("units"),
