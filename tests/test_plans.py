@@ -58,11 +58,20 @@ def test_copies_to_report_days_are_not_held_before_their_shuffle(spark, sf001, f
     copied = [i for i, line in enumerate(lines) if "Generate explode" in line]
     assert copied
     for i in copied:
-        while "Exchange" not in lines[i]:
+        while i >= 0 and "Exchange" not in lines[i]:
             assert "HashAggregate" not in lines[i]
             i -= 1
 
 
+SUMMED_IN_PLACE = [transactions.trailing_stats_query]
+
+
+@pytest.mark.parametrize("fn", SUMMED_IN_PLACE, ids=lambda f: f.__name__)
+def test_windows_are_made_after_the_last_shuffle(spark, sf001, fn):
+    text = plan(fn(spark, sf001))
+    assert "Exchange" not in text[: text.index("Generate explode")]
+
+
 def test_observed_days_are_broadcast(spark, sf001):
     text = plan(transactions.window_max_avg_query(spark, sf001))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
