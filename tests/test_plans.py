@@ -72,6 +72,14 @@ def test_windows_are_made_after_the_last_shuffle(spark, sf001, fn):
     assert "Exchange" not in text[: text.index("Generate explode")]
 
 
+def test_coverage_reads_statistics_made_without_copies_in_a_shuffle(spark, sf001, monkeypatch):
+    plans = []
+    written = transactions.write_table
+    monkeypatch.setattr(transactions, "write_table", lambda df, path: plans.append(plan(df)) or written(df, path))
+    transactions.stats_coverage_query(spark, sf001)
+    assert "Exchange" not in plans[0][: plans[0].index("Generate explode")]
+
+
 def test_observed_days_are_broadcast(spark, sf001):
     text = plan(transactions.window_max_avg_query(spark, sf001))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
