@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.money import exact_amount, half_up_mean_units, to_units, units_to_double
 from ledgerframe.functions.predicates import STANDARD_CATEGORIES, TOTAL_CATEGORIES, category_is
-from ledgerframe.operators.trailing import WIDTH, daily_units, gathered, report_days_of, usable
+from ledgerframe.operators.trailing import WIDTH, daily_units, report_days_of, usable, window_sums
 from ledgerframe.plans.broadcast import bounded_broadcast
 from ledgerframe.plans.storage import checkpoint
 
@@ -121,15 +121,8 @@ def windows_from_daily(
     """Window sums and observed days from a compact (account, day) table of :func:`daily_units`."""
     days = bounded_broadcast(daily.select("transaction_day").distinct())
     keep = ["account_id", "max_amount", "n", "units", *[f"u_{c}" for c in categories], *[f"n_{c}" for c in categories]]
-    copies = daily.select(
-        report_days_of(F.col("transaction_day"), width).alias("report_day"), *keep
-    ).join(days.withColumnRenamed("transaction_day", "report_day"), "report_day", "left_semi")
-    windows = gathered(copies, "report_day", "account_id").groupBy("report_day", "account_id").agg(
-        F.max("max_amount").alias("max_amount"),
-        F.sum("n").alias("n"),
-        F.sum("units").alias("units"),
-        *[F.sum(f"u_{c}").alias(f"u_{c}") for c in categories],
-        *[F.sum(f"n_{c}").alias(f"n_{c}") for c in categories],
+    windows = window_sums(daily.select("transaction_day", *keep), width).join(
+        days.withColumnRenamed("transaction_day", "report_day"), "report_day", "left_semi"
     )
     return windows, days
 
