@@ -80,6 +80,11 @@ def test_coverage_reads_statistics_made_without_copies_in_a_shuffle(spark, sf001
     assert "Exchange" not in plans[0][: plans[0].index("Generate explode")]
 
 
+def test_dense_grid_needs_no_join(spark, sf001):
+    text = plan(transactions.dense_grid_query(spark, sf001))
+    assert "Join" not in text and text.count("Exchange hashpartitioning") == 2
+
+
 def test_observed_days_are_broadcast(spark, sf001):
     text = plan(transactions.window_max_avg_query(spark, sf001))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
