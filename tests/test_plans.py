@@ -63,7 +63,7 @@ def test_copies_to_report_days_are_not_held_before_their_shuffle(spark, sf001, f
             i -= 1
 
 
-SUMMED_IN_PLACE = [transactions.trailing_stats_query, transactions.window_max_avg_query]
+SUMMED_IN_PLACE = [transactions.trailing_stats_query, transactions.window_max_avg_query, transactions.window_documents_query]
 
 
 @pytest.mark.parametrize("fn", SUMMED_IN_PLACE, ids=lambda f: f.__name__)
