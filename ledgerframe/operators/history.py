@@ -27,7 +27,8 @@ def next_versions(current: DataFrame | None, arrivals: DataFrame) -> DataFrame:
     and ``arrivals`` log rows that came later than all of it. The result has the
     columns of a history. Versions of ``current`` that stay open are left out.
     """
-    rows = one_row_per_moment(arrivals).withColumn("known_no", F.lit(None).cast("int"))
+    # Every later step works within one transaction id, so the arrivals are shuffled just once.
+    rows = one_row_per_moment(arrivals.repartition("transaction_id")).withColumn("known_no", F.lit(None).cast("int"))
     if current is not None:
         ids = rows.select("transaction_id").distinct()
         known = current.join(ids, "transaction_id", "left_semi")
@@ -54,6 +55,13 @@ def merged_versions(parts: DataFrame) -> DataFrame:
     return merged.select("transaction_id", "version_no", "v.*", "valid_to").select(*HISTORY_COLUMNS)
 
 
+def digest(rows: DataFrame) -> list[Column]:
+    """Aggregates that are equal for tables with the same rows in any order, and differ for others but for a chance of about 2**-128."""
+    nulls = [F.col(c).isNull() for c in rows.columns]
+    hashes = [F.xxhash64(F.lit(seed), *rows.columns, *nulls).cast("decimal(20,0)") for seed in (1, 2)]
+    return [F.count(F.lit(1)).alias("n"), *[F.sum(h).alias(f"hashes_{i}") for i, h in enumerate(hashes)]]
+
+
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that don't stand equally often in both tables, with ``difference``, how much more often in ``after``."""
 

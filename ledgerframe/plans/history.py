@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,6 +94,7 @@ def compact_history(spark: SparkSession, table_dir: str) -> None:
     """Write the current history as one part and read only that from then on.
 
     The new part counts only if it holds exactly the rows that the old ones gave.
+    Digests of both tell, so rows are compared one by one only if those differ.
     """
     parts = _parts(spark, table_dir)
     if len(parts) < 2 and not any("/delta/" in p for p in parts):
@@ -101,8 +102,10 @@ def compact_history(spark: SparkSession, table_dir: str) -> None:
     last = committed(spark, table_dir, _LOADED)[-1]
     path = f"{table_dir}/whole/through={last}"
     before = read_history(spark, table_dir)
-    before.write.mode("overwrite").parquet(path)
-    if not history.changed_rows(before, spark.read.schema(HISTORY).parquet(path)).isEmpty():
+    given = Observation()
+    before.observe(given, *history.digest(before)).write.mode("overwrite").parquet(path)
+    after = spark.read.schema(HISTORY).parquet(path)
+    if given.get != after.agg(*history.digest(after)).first().asDict() and not history.changed_rows(before, after).isEmpty():
         raise RuntimeError(f"compaction changed the history; {path} isn't used")
     commit(spark, table_dir, last, _COMPACTED)
 

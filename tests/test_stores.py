@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from ledgerframe import schemas
-from ledgerframe.operators import people, trailing
+from ledgerframe.operators import history, people, trailing
 from ledgerframe.plans.audits import upsert_current_transactions
 from ledgerframe.plans.storage import shared_root
 from ledgerframe.plans.versions import current_parts
@@ -65,3 +65,15 @@ def test_exposure_stores_stays_and_not_their_spans(spark):
     found = people.watchlist_exposure(customers, watchlist, spark.createDataFrame([], schemas.ACCOUNT), stays)
     assert sorted(map(tuple, found.collect())) == [("IND0", 0, "IND0"), ("IND1", 1, "IND0")]
     assert stored() - before < 4000 * 200
+
+
+def test_digest_tells_tables_apart(spark):
+    def digest(*rows):
+        df = spark.createDataFrame(rows, "a string, b string")
+        return df.agg(*history.digest(df)).first()
+
+    some = digest(("x", None), ("y", "z"))
+    assert some == digest(("y", "z"), ("x", None))
+    assert some != digest((None, "x"), ("y", "z"))
+    assert some != digest(("x", None), ("x", None), ("y", "z"))
+    assert some != digest(("x", None), ("y", "y"))
