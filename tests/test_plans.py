@@ -1,6 +1,7 @@
 """Physical plans have the shape the operators promise."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerframe.plans import audits, customers, feeds, ledger, occupancy, transactions
 from ledgerframe.operators import trailing
@@ -129,3 +130,11 @@ def test_bounded_broadcast_marks_only_small_tables(spark):
     assert small_side.count() == 50 and large_side.count() == 50
     assert "BroadcastHashJoin" in plan(probe.join(small_side, "k"))
     assert "broadcast" not in large_side._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_loads_copy_only_reduced_rows_to_report_days(spark, sf001):
+    from ledgerframe.streaming.incremental import load_windows
+
+    rows = read_txn_log(spark, sf001).withColumn("batch_id", F.lit(1).cast("long"))
+    text = plan(load_windows(rows))
+    assert "HashAggregate" in text[text.index("Generate explode") :]
