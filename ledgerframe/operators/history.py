@@ -49,9 +49,13 @@ def next_versions(current: DataFrame | None, arrivals: DataFrame) -> DataFrame:
 
 
 def merged_versions(parts: DataFrame) -> DataFrame:
-    """One row for each version from parts in which it may stand twice, once open and once closed."""
+    """One row for each version from parts in which it may stand twice, once open and once closed.
+
+    Few do, so rows are shuffled as they are; merging them before would only sort each task's rows once more.
+    """
     rest = F.first(F.struct(*VALUES, "valid_from")).alias("v")
-    merged = parts.groupBy("transaction_id", "version_no").agg(rest, F.max("valid_to").alias("valid_to"))
+    gathered = parts.repartition("transaction_id", "version_no")
+    merged = gathered.groupBy("transaction_id", "version_no").agg(rest, F.max("valid_to").alias("valid_to"))
     return merged.select("transaction_id", "version_no", "v.*", "valid_to").select(*HISTORY_COLUMNS)
 
 
