@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.money import exact_amount
@@ -35,23 +35,23 @@ def account_statements(txn: DataFrame) -> DataFrame:
 def screened_transactions(txn: DataFrame, accounts: DataFrame, width: int = WIDTH, first_day: int = FIRST_DAY, last_day: int = LAST_DAY) -> DataFrame:
     """Each usable transaction of the report days beside its account's owners and the ``width`` days before it.
 
-    Windows are built from one row for each account and day. Those rows also say
-    how many transactions will look them up, so that the few busiest ones can be
-    spread over many tasks.
+    Windows are sliding frames over one row for each account and day. Those rows
+    also say how many transactions will look them up, so that the few busiest ones
+    can be spread over many tasks.
     """
     near = usable(txn).where(F.col("transaction_day").between(first_day - width, last_day))
     daily = near.groupBy("account_id", "transaction_day").agg(
         F.count(F.lit(1)).alias("n"), F.max("transaction_amount").alias("largest"), F.sum(exact_amount(F.col("transaction_amount"))).alias("total")
     )
-    copies = daily.withColumn("after", F.explode(F.sequence(F.lit(0), F.lit(width))))
-    earlier = F.col("after") > 0
-    windows = copies.groupBy("account_id", (F.col("transaction_day") + F.col("after")).alias("transaction_day")).agg(
-        F.coalesce(F.sum(F.when(~earlier, F.col("n"))), F.lit(0)).alias("lookups"),
-        F.coalesce(F.sum(F.when(earlier, F.col("n"))), F.lit(0)).alias("window_count"),
-        F.max(F.when(earlier, F.col("largest"))).alias("max_transaction"),
-        F.sum(F.when(earlier, F.col("total"))).alias("total"),
-    )
-    windows = windows.where((F.col("lookups") > 0) & F.col("transaction_day").between(first_day, last_day))
+    before = Window.partitionBy("account_id").orderBy("transaction_day").rangeBetween(-width, -1)
+    windows = daily.select(
+        "account_id",
+        "transaction_day",
+        F.col("n").alias("lookups"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("window_count"),
+        F.max("largest").over(before).alias("max_transaction"),
+        F.sum("total").over(before).alias("total"),
+    ).where(F.col("transaction_day") >= first_day)
     owners = accounts.where("customer_id IS NOT NULL").groupBy("account_id").agg(F.sort_array(F.collect_set("customer_id")).alias("customer_ids"))
     windows = windows.join(owners, "account_id", "left").select(
         "account_id",

@@ -15,7 +15,7 @@ def join_with_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str],
     ``share`` such keys, so they are broadcast: their rows are dealt to ``parts`` parts by
     a hash of ``spread``, and their row of ``lookup`` is copied to each part.
     """
-    total = lookup.agg(F.sum(lookups)).scalar()
+    total = rows.agg(F.count(F.lit(1))).scalar()
     hot = F.col(lookups) * share >= total
     hot_keys = F.broadcast(lookup.where(hot).select(*keys, F.lit(parts).alias("__parts")))
     part = F.coalesce(F.pmod(F.xxhash64(spread), F.col("__parts")), F.lit(0)).alias("__part")

@@ -138,3 +138,9 @@ def test_loads_copy_only_reduced_rows_to_report_days(spark, sf001):
     rows = read_txn_log(spark, sf001).withColumn("batch_id", F.lit(1).cast("long"))
     text = plan(load_windows(rows))
     assert "HashAggregate" in text[text.index("Generate explode") :]
+
+
+def test_screening_copies_no_days_to_their_windows(spark, sf001):
+    text = plan(ledger.txn_screening_job(spark, sf001))
+    # Only the rows that busy accounts look up are copied.
+    assert text.count("Generate explode") == 1 and "Window" in text
