@@ -144,3 +144,8 @@ def test_screening_copies_no_days_to_their_windows(spark, sf001):
     text = plan(ledger.txn_screening_job(spark, sf001))
     # Only the rows that busy accounts look up are copied.
     assert text.count("Generate explode") == 1 and "Window" in text
+
+
+def test_caller_aggregates_hold_only_windows_of_their_own_partition(spark, sf001):
+    text = plan(transactions.custom_aggregator_query(spark, sf001))
+    assert text.count("Exchange") == 1 and "HashAggregate" not in text[text.index("Exchange") :]
