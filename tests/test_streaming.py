@@ -197,3 +197,13 @@ def test_incremental_reapplies_an_unfinished_load(spark, tmp_path, sf001):
     os.remove(os.path.join(table, "_loads", str(done[-1])))
     incremental.apply_daily_loads(spark, txn, table)
     assert same(incremental.read_incremental_stats(spark, table), trailing.trailing_stats(txn))
+
+
+def test_first_arrivals_need_no_state_in_memory(spark, tmp_path):
+    t0 = dt.datetime(2026, 5, 1, 10)
+    rows = [[("T1", "A", 1, "AA", 1.0, t0)], [("T1", "A", 1, "AA", 1.0, t0), ("T2", None, None, None, None, t0)]]
+    landing, sink, ckpt = (os.path.join(tmp_path, p) for p in ("landing", "sink", "ckpt"))
+    deliver(spark, rows, landing, schemas.TXN_LOG)
+    run(lambda: log.start_first_arrivals(log.read_log_stream(spark, landing, 1), sink, ckpt, NOW))
+    assert sorted(r["transaction_id"] for r in log.read_first_arrivals(spark, sink).collect()) == ["T1", "T2"]
+    assert not os.path.exists(os.path.join(ckpt, "state"))
