@@ -32,9 +32,12 @@ SIMILAR = 75
 SUBSET = 2
 # Larger sets are never enumerated: they have hundreds of subsets.
 MOST_ENUMERATED = 64
-TEXTS_AT_ONCE = 500
-# Hashes gathered before they are handed on, 4 bytes each.
-HASHES_AT_ONCE = 1 << 23
+# Texts are hashed together up to so many bytes, or one at a time if they are longer.
+BYTES_AT_ONCE = 1 << 20
+# Hashes gathered before they are handed on; each takes about 30 bytes of memory then.
+HASHES_AT_ONCE = 1 << 21
+# Sets handed on together.
+SETS_AT_ONCE = 500
 # In lists of up to so many sets, all are compared with one another at once.
 HUBS = 64
 # Shingles of a set that look for a first partner.
@@ -44,8 +47,16 @@ TURNS = 1
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for k in range(0, batch.num_rows, TEXTS_AT_ONCE):
-        yield from shingle_hashes([t or b"" for t in batch.column("text").slice(k, TEXTS_AT_ONCE).cast(pa.binary()).to_pylist()])
+    texts, held = [], 0
+    for value in batch.column("text").cast(pa.binary()):
+        text = value.as_py() or b""
+        if texts and held + len(text) > BYTES_AT_ONCE:
+            yield from shingle_hashes(texts)
+            texts, held = [], 0
+        texts.append(text)
+        held += len(text)
+    if texts:
+        yield from shingle_hashes(texts)
 
 
 def _fingerprint(shingles: np.ndarray) -> int:
@@ -61,18 +72,18 @@ def _deal_hashes(docs: DataFrame, buckets: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, docs, sets, held = TaskContext.get().partitionId() << 20, [], {}, 0
+        number = np.min_scalar_type(buckets)
 
         def close() -> Iterator[pa.RecordBatch]:
-            hashes = np.concatenate([*sets.values(), np.zeros(0, np.uint64)])
-            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
-            bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
+            hashes, bucket = (np.concatenate([*(s[k] for s in sets.values()), np.zeros(0, kind)]) for k, kind in enumerate(("<u4", number)))
+            owner = np.repeat(np.arange(len(sets), dtype=np.uint32), [len(s) for s, _ in sets.values()])
             order = np.argsort(bucket, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            ends = np.append(0, np.cumsum(np.bincount(bucket, minlength=buckets)))
             for b in range(buckets):
                 own = order[ends[b] : ends[b + 1]]
                 counts = np.bincount(owner[own], minlength=len(sets)).astype("<u4")
                 listed = [pa.array([[d[k] for d in docs] if b == 0 else None], pa.list_(pa.int64())) for k in range(4)]
-                packed = [pa.array([x.tobytes()], pa.binary()) for x in (hashes[own].astype("<u4"), counts)]
+                packed = [pa.array([x.tobytes()], pa.binary()) for x in (hashes[own], counts)]
                 yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([b]), *packed, *listed], ["chunk", "bucket", "hashes", "counts", "row_ids", "doc_ids", "sizes", "sets"])
 
         for batch in batches:
@@ -80,7 +91,7 @@ def _deal_hashes(docs: DataFrame, buckets: int) -> DataFrame:
                 name = _fingerprint(own)
                 docs.append((row_id, doc_id, len(own), name))
                 if name not in sets:
-                    sets[name] = own
+                    sets[name] = own.astype("<u4"), ((own >> np.uint64(32)) % np.uint64(buckets)).astype(number)
                     held += len(own)
                 if held >= HASHES_AT_ONCE:
                     yield from close()
@@ -121,8 +132,10 @@ def _of_documents(table: pa.Table) -> pa.Table:
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shingles = pa.array([np.sort(s.view(np.int64)) for s in _sets(batch)], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column("node"), shingles], ["node", "shingles"])
+        for k in range(0, batch.num_rows, SETS_AT_ONCE):
+            part = batch.slice(k, SETS_AT_ONCE)
+            shingles = pa.array([np.sort(s.view(np.int64)) for s in _sets(part)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([part.column("node"), shingles], ["node", "shingles"])
 
 
 def _prefix(shared: int) -> Column:
