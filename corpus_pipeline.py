@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from ledgerframe.llm import packing, quality_classifier, repeated_windows, secrets, similar_documents
 from ledgerframe.plans.storage import fresh_dir, write_table
 
+# The length of some fifty short words. Shorter repeats are mostly phrases and not passages.
+PASSAGE_BYTES = 250
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. An empty table stays empty; without labels nothing is rejected."""
@@ -31,8 +34,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that stand more than once in the corpus out of the texts."""
-    return _with_new_length(_unpacked(docs, repeated_windows.kept_text(repeated_windows.without_repeats(_packed(docs)))))
+    """Cut passages of ``PASSAGE_BYTES`` or more that stand more than once in the corpus out of the texts."""
+    return _with_new_length(_unpacked(docs, repeated_windows.kept_text(repeated_windows.without_repeats(_packed(docs), PASSAGE_BYTES))))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

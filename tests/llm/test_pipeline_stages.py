@@ -48,6 +48,14 @@ def test_stage_takes_empty_tables_and_any_column_names(spark, folder, name, stag
         assert sum(r[0] is not None and r[0] % 2 for r in found) > 50 > sum(r[0] is not None and not r[0] % 2 for r in found)
 
 
+def test_repeated_passages_of_fifty_short_words_are_cut(spark):
+    rng = np.random.default_rng(4)
+    passage, *own = (" ".join(str(w) for w in rng.integers(10_000, 99_999, n)) for n in (51, 60, 60, 60))
+    docs = spark.createDataFrame([(0, f"{own[0]}\n{passage}\n"), (1, f"{passage}\n{own[1]}"), (2, own[2])], "doc_id long, text string")
+    kept = corpus_pipeline.remove_repeated_passages(spark, docs, "")
+    assert {i: text.strip() for i, text in kept.collect()} == dict(enumerate(own))
+
+
 def test_places_of_many_secrets_in_one_text(spark):
     # Made-up credentials.
     text = " ".join(f"é password = x{i:012d} AKIA{i:016d}" for i in range(4000))
